@@ -81,8 +81,8 @@ def bootstrap_ci(pool: DataFrame, y: str = Y, n: int = D.BOOTSTRAP_REPLICATES, s
         (ratio(F.col("st"), F.col("nt")) - ratio(F.col("sc"), F.col("nc"))).alias("diff")
     )
     interval = diffs.agg(*_percentiles(F.col("diff")), F.count(F.lit(1)).alias("n_replicates"))
-    ate = ate_pooled(pool, y).select("ate")
-    return ate.crossJoin(interval).select("ate", "ci_lo", "ci_hi", "n_replicates")
+    ate = ate_pooled(pool, y).select(F.max("ate")).scalar()
+    return interval.select(ate.alias("ate"), "ci_lo", "ci_hi", "n_replicates")
 
 
 def _customer_sums(pool: DataFrame, y: str, label: Column) -> DataFrame:
@@ -112,8 +112,9 @@ def cluster_bootstrap_ci(
         F.col("sc"), F.lit(0.0)
     ) / F.greatest(F.lit(1), F.coalesce(F.col("nc"), F.lit(0)))
     interval = per_rep.agg(*_percentiles(diff))
-    head = ate_pooled(pool, y).select("ate").crossJoin(pool.agg(F.count_distinct("account_id").alias("n_customers")))
-    return head.crossJoin(interval).select("ate", "ci_lo", "ci_hi", "n_customers")
+    ate = ate_pooled(pool, y).select(F.max("ate")).scalar()
+    n_customers = pool.select(F.count_distinct("account_id")).scalar()
+    return interval.select(ate.alias("ate"), "ci_lo", "ci_hi", n_customers.alias("n_customers"))
 
 
 # ----------------------------------------------------------------------------------------------
@@ -188,11 +189,11 @@ def ate_by_type(pool: DataFrame, y: str = Y, n: int = D.BOOTSTRAP_REPLICATES, se
     Intervals resample customers: a drawn customer brings all their rows, treated and
     control, so one draw serves both arms.
     """
-    control = pool.filter(F.col("W") == 0).agg(F.avg(F.col(y)).alias("mean_control"))
+    control = pool.filter(F.col("W") == 0).select(F.avg(F.col(y))).scalar()
     treated = pool.filter(F.col("W") == 1).groupBy("offer_type").agg(
         F.count(F.lit(1)).alias("n_treated"), F.avg(F.col(y)).alias("mean_treated")
     )
-    exact = treated.crossJoin(control).withColumn("ate", F.col("mean_treated") - F.col("mean_control"))
+    exact = treated.withColumn("mean_control", control).withColumn("ate", F.col("mean_treated") - F.col("mean_control"))
 
     label = F.when(F.col("W") == 1, F.col("offer_type")).otherwise(F.lit(CONTROL_LABEL))
     sums = _customer_sums(pool, y, label)
@@ -261,8 +262,8 @@ def interval_overlap(by_type: DataFrame) -> DataFrame:
         F.lead("offer_type").over(w).alias("next_type"),
         (F.col("ci_hi") > F.lead("ci_lo").over(w)).alias("overlaps_next"),
     )
-    any_overlap = seq.agg(F.coalesce(F.bool_or("overlaps_next"), F.lit(False)).alias("any_overlap"))
-    return seq.crossJoin(any_overlap)
+    any_overlap = seq.select(F.coalesce(F.bool_or("overlaps_next"), F.lit(False))).scalar()
+    return seq.withColumn("any_overlap", any_overlap)
 
 
 def mix_shift_gain(pool: DataFrame, to_type: str = "discount", y: str = Y) -> DataFrame:
@@ -317,11 +318,11 @@ def stratified_gain(pool: DataFrame, to_type: str = "discount", y: str = Y) -> D
         (F.col("mt") - F.col("mc")).alias("ate_mix"),
         (F.col("mtype") - F.col("mc")).alias("ate_type"),
     ).withColumn("diff", F.col("ate_type") - F.col("ate_mix"))
-    summary = per.agg(
-        F.count_if(F.col("diff") > 0).alias("n_positive"),
+    n_positive = per.select(F.count_if(F.col("diff") > 0)).scalar()
+    weighted = per.select(
         ratio(
             F.sum(F.when(F.col("diff").isNotNull(), F.col("n_treated") * F.col("diff"))),
             F.sum(F.when(F.col("diff").isNotNull(), F.col("n_treated"))),
-        ).alias("weighted_diff"),
-    )
-    return per.crossJoin(summary)
+        )
+    ).scalar()
+    return per.withColumn("n_positive", n_positive).withColumn("weighted_diff", weighted)

@@ -11,6 +11,9 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
+# WITH clauses that other statements continue.
+SHARED = {"campaign_panel", "segment_policy"}
+
 
 def sql_text(name: str) -> str:
     """The full statement for ``name``, with any shared WITH clause in front."""
@@ -23,5 +26,5 @@ def sql_text(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the jobs that have a statement (the shared panel clause is not one)."""
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "campaign_panel")
+    """Names of the jobs that have a statement (the shared clauses are not jobs)."""
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in SHARED)
