@@ -40,7 +40,14 @@ def _rows(df: pd.DataFrame, cols) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, round(v, 4) if isinstance(v, float) else str(v)) for v in row)
+    def one(v):
+        if v is None:
+            return (0, 0.0, "")
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return (1, round(float(v), 4), "")
+        return (2, 0.0, str(v))
+
+    return tuple(one(v) for v in row)
 
 
 def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, abs_tol: float = 1e-6, rel_tol: float = 1e-9, col_tol=None):
