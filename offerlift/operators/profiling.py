@@ -251,3 +251,79 @@ def daily_active_customers_approx(raw_events: DataFrame, rsd: float = 0.01) -> D
     return raw_events.groupBy(F.floor("time_since_test_start").cast("long").alias("day")).agg(
         F.count(F.lit(1)).alias("n_events"), F.approx_count_distinct("account_id", rsd).alias("n_customers")
     )
+
+
+def _age_band() -> F.Column:
+    return band_label(F.col("age"), D.AGE_EDGES, D.AGE_LABELS, D.MISSING_BAND)
+
+
+def median_limit_pivot(profiles: DataFrame, genders: Sequence[str] = ("M", "F", "O")) -> DataFrame:
+    """Exact median credit limit per age band, one column per gender (NULL for an empty cell)."""
+    rows = profiles.filter(F.col("credit_card_limit").isNotNull()).select(
+        _age_band().alias("age_band"), "gender", "credit_card_limit"
+    )
+    wide = rows.groupBy("age_band").pivot("gender", list(genders)).agg(F.percentile("credit_card_limit", F.lit(0.5)))
+    return wide.select("age_band", *[F.col(f"`{g}`").cast("double").alias(g) for g in genders])
+
+
+def registration_peak_day(profiles: DataFrame) -> DataFrame:
+    """Per completeness group: busiest registration date (earliest on ties), its count and share."""
+    per_day = (
+        profiles.filter(F.col("registered_on").isNotNull())
+        .groupBy("incomplete_profile", "registered_on")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    peak = F.min_by(F.struct("registered_on", "n"), F.struct((-F.col("n")).alias("k"), F.col("registered_on")))
+    return per_day.groupBy("incomplete_profile").agg(
+        peak.alias("_p"), F.sum("n").alias("_rows"), F.count(F.lit(1)).alias("n_days")
+    ).select(
+        "incomplete_profile",
+        F.col("_p.registered_on").alias("peak_day"),
+        F.col("_p.n").alias("peak_n"),
+        ratio(F.col("_p.n"), F.col("_rows")).alias("peak_share"),
+        "n_days",
+    )
+
+
+def registration_cadence(profiles: DataFrame) -> DataFrame:
+    """Each registration month's share of its completeness group's registrations."""
+    counted = (
+        profiles.filter(F.col("registered_on").isNotNull())
+        .groupBy("incomplete_profile", F.date_format("registered_on", "yyyy-MM").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_group = Window.partitionBy("incomplete_profile")
+    return counted.select("incomplete_profile", "month", "n", (F.col("n") / F.sum("n").over(per_group)).alias("share"))
+
+
+def limit_box_stats(profiles: DataFrame) -> DataFrame:
+    """Box-plot statistics of credit limit per age band: quartiles, mean, whiskers and outliers.
+
+    The quartiles come from one grouped pass; a second pass over the rows, joined to the
+    per-band fences, finds the whiskers and counts the outliers. There are at most as many
+    bands as fixed age labels plus one, so the fences are a proven-small broadcast.
+    """
+    rows = profiles.filter(F.col("credit_card_limit").isNotNull()).select(
+        _age_band().alias("age_band"), F.col("credit_card_limit").alias("v")
+    )
+    q = F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    stats = rows.groupBy("age_band").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"), F.avg("v").alias("mean")).select(
+        "age_band", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "mean"
+    )
+    fenced = stats.select(
+        "*",
+        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
+        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"),
+    )
+    ends = (
+        rows.join(F.broadcast(fenced.select("age_band", "_lo", "_hi")), "age_band")
+        .groupBy("age_band")
+        .agg(
+            F.min(F.when(F.col("v") >= F.col("_lo"), F.col("v"))).alias("whisker_lo"),
+            F.max(F.when(F.col("v") <= F.col("_hi"), F.col("v"))).alias("whisker_hi"),
+            F.count_if((F.col("v") < F.col("_lo")) | (F.col("v") > F.col("_hi"))).alias("n_outliers"),
+        )
+    )
+    return stats.join(ends, "age_band").select(
+        "age_band", "n", "q1", "median", "q3", "mean", "whisker_lo", "whisker_hi", "n_outliers"
+    )

@@ -69,3 +69,23 @@ def amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_active_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and approximately distinct customers per day."""
     return Pr.daily_active_customers_approx(Campaign.of(spark, data_dir).raw_events)
+
+
+def median_limit_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median credit limit by age band, one column per gender."""
+    return Pr.median_limit_pivot(Campaign.of(spark, data_dir).profiles)
+
+
+def registration_peak_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busiest registration day per profile completeness group."""
+    return Pr.registration_peak_day(Campaign.of(spark, data_dir).profiles)
+
+
+def registration_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of registrations per profile completeness group."""
+    return Pr.registration_cadence(Campaign.of(spark, data_dir).profiles)
+
+
+def limit_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of credit limit per age band."""
+    return Pr.limit_box_stats(Campaign.of(spark, data_dir).profiles)

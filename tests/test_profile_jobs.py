@@ -24,6 +24,10 @@ EXACT = {
     "limit_stats_by_gender": J.limit_stats_by_gender,
     "age_band_mix": J.age_band_mix,
     "generation_mix": J.generation_mix,
+    "median_limit_pivot": J.median_limit_pivot,
+    "registration_peak_day": J.registration_peak_day,
+    "registration_cadence": J.registration_cadence,
+    "limit_box_stats": J.limit_box_stats,
 }
 
 
