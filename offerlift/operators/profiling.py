@@ -327,3 +327,44 @@ def limit_box_stats(profiles: DataFrame) -> DataFrame:
     return stats.join(ends, "age_band").select(
         "age_band", "n", "q1", "median", "q3", "mean", "whisker_lo", "whisker_hi", "n_outliers"
     )
+
+
+SUMMARY_NUMBERS = (
+    "age",
+    "credit_card_limit",
+    "account_age_days",
+    "n_transactions",
+    "total_spend",
+    "avg_ticket",
+    "n_completed",
+    "n_blind",
+)
+
+
+def summary_correlations(table: DataFrame, columns: Sequence[str] = SUMMARY_NUMBERS) -> DataFrame:
+    """Pearson correlation of every ordered pair of ``columns``, with pairwise deletion.
+
+    All pairs are one aggregation pass over the rows where both sides are present: sample
+    covariance over the product of sample standard deviations, and a count that gives
+    ``n_pairs``. A pair with fewer than two such rows, or with a constant side, gets NULL.
+    """
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
+    both = [F.col(a).isNotNull() & F.col(b).isNotNull() for a, b in pairs]
+
+    def kept(c, cond):
+        return F.when(cond, F.col(c).cast("double"))
+
+    stats = table.agg(
+        *[F.covar_samp(kept(a, cond), kept(b, cond)).alias(f"_cov{i}") for i, ((a, b), cond) in enumerate(zip(pairs, both))],
+        *[F.stddev_samp(kept(a, cond)).alias(f"_sa{i}") for i, ((a, b), cond) in enumerate(zip(pairs, both))],
+        *[F.stddev_samp(kept(b, cond)).alias(f"_sb{i}") for i, ((a, b), cond) in enumerate(zip(pairs, both))],
+        *[F.count_if(cond).alias(f"_n{i}") for i, cond in enumerate(both)],
+    )
+    cells = []
+    for i, (a, b) in enumerate(pairs):
+        value = F.when(F.col(f"_n{i}") >= 2, F.try_divide(F.col(f"_cov{i}"), F.col(f"_sa{i}") * F.col(f"_sb{i}")))
+        for x, y in ((a, b), (b, a)):
+            cells.append(
+                F.struct(F.lit(x).alias("col_a"), F.lit(y).alias("col_b"), value.alias("corr"), F.col(f"_n{i}").alias("n_pairs"))
+            )
+    return stats.select(F.explode(F.array(*cells)).alias("_r")).select("_r.*")

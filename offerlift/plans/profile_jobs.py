@@ -89,3 +89,11 @@ def registration_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
 def limit_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of credit limit per age band."""
     return Pr.limit_box_stats(Campaign.of(spark, data_dir).profiles)
+
+
+def summary_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise Pearson correlations of customer-summary and profile numbers."""
+    c = Campaign.of(spark, data_dir)
+    summary = C.customer_summary(c.profiles, c.events, c.attribution)
+    table = summary.join(c.profiles.select("account_id", "age", "credit_card_limit", "account_age_days"), "account_id")
+    return Pr.summary_correlations(table)

@@ -113,3 +113,30 @@ def test_panel_report_stops_on_two_offers_in_one_wave(spark):
     # cannot say which one was the treatment, so jobs built on it stop instead of guessing.
     with pytest.raises(Exception, match="several sends in one wave"):
         J.completion_rate_by_gender(spark, odd_dir()).collect()
+
+
+def test_summary_correlations_match_pairwise_pandas(spark, data_dir):
+    c = Campaign.of(spark, data_dir)
+    summary = C.customer_summary(c.profiles, c.events, c.attribution)
+    table = summary.join(c.profiles.select("account_id", "age", "credit_card_limit", "account_age_days"), "account_id")
+    frame = table.select(*Pr.SUMMARY_NUMBERS).toPandas().astype(float)
+    want = frame.corr(method="pearson", min_periods=2)
+    got = J.summary_correlations(spark, data_dir).collect()
+    assert len(got) == len(Pr.SUMMARY_NUMBERS) * (len(Pr.SUMMARY_NUMBERS) - 1)
+    for r in got:
+        w = want.loc[r.col_a, r.col_b]
+        assert r.n_pairs == int((frame[r.col_a].notna() & frame[r.col_b].notna()).sum())
+        if math.isnan(w):
+            assert r.corr is None
+        else:
+            assert math.isclose(r.corr, w, abs_tol=1e-9), (r.col_a, r.col_b, r.corr, w)
+
+
+def test_summary_correlations_on_small_rows(spark):
+    # Made-up rows: a constant column, a NULL that pairwise deletion drops, and a perfect line.
+    rows = [(1.0, 2.0, 5.0), (2.0, 4.0, 5.0), (3.0, None, 5.0), (4.0, 8.0, 5.0)]
+    df = spark.createDataFrame(rows, "x double, y double, k double")
+    got = {(r.col_a, r.col_b): (r.corr, r.n_pairs) for r in Pr.summary_correlations(df, ("x", "y", "k")).collect()}
+    assert got[("x", "y")][1] == 3 and math.isclose(got[("x", "y")][0], 1.0)
+    assert got[("y", "x")] == got[("x", "y")]
+    assert got[("x", "k")] == (None, 4)
