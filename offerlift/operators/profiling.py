@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from offerlift import defaults as D
 from offerlift.functions.columns import band_label, ratio
+from offerlift.operators.ordering import rank_bands
 
 QUANTILE_PS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
@@ -368,3 +369,47 @@ def summary_correlations(table: DataFrame, columns: Sequence[str] = SUMMARY_NUMB
                 F.struct(F.lit(x).alias("col_a"), F.lit(y).alias("col_b"), value.alias("corr"), F.col(f"_n{i}").alias("n_pairs"))
             )
     return stats.select(F.explode(F.array(*cells)).alias("_r")).select("_r.*")
+
+
+def correlated_columns(
+    correlations: DataFrame, columns: Sequence[str] = SUMMARY_NUMBERS, threshold: float = 0.75
+) -> DataFrame:
+    """Columns with an earlier column whose absolute correlation reaches ``threshold``.
+
+    ``partner`` is the earliest such column in ``columns``; the input is the small pair table
+    of :func:`summary_correlations`.
+    """
+    order = F.array(*[F.lit(c) for c in columns])
+    pos_a = F.array_position(order, F.col("col_a"))
+    pos_b = F.array_position(order, F.col("col_b"))
+    strong = correlations.filter((pos_a < pos_b) & (F.abs(F.col("corr")) >= F.lit(threshold))).select(
+        "col_a", "col_b", F.abs(F.col("corr")).alias("abs_corr"), pos_a.alias("_pa")
+    )
+    return strong.groupBy(F.col("col_b").alias("column")).agg(
+        F.min_by(F.struct("col_a", "abs_corr"), F.col("_pa")).alias("_p")
+    ).select("column", F.col("_p.col_a").alias("partner"), F.col("_p.abs_corr").alias("abs_corr"))
+
+
+def spend_quintile_profile(summary: DataFrame, k: int = 5) -> DataFrame:
+    """Per spend quintile of customers: mean spend, completion rate and blind redemptions.
+
+    Quintiles cut the unique rank by ascending spend (ties by id) without a single-task window.
+    Spend's correlations with completion and blind redemption come from one pass over all
+    customers and are attached as scalar subqueries.
+    """
+    banded = rank_bands(
+        summary.select("account_id", "total_spend", "completed_any", "n_blind"),
+        [F.col("total_spend").asc(), F.col("account_id").asc()],
+        k=k,
+        band_col="quintile",
+    )
+    corrs = summary_correlations(summary, ("total_spend", "completed_any", "n_blind"))
+    spend = F.col("col_a") == "total_spend"
+    corr_completed = corrs.filter(spend & (F.col("col_b") == "completed_any")).select("corr").scalar()
+    corr_blind = corrs.filter(spend & (F.col("col_b") == "n_blind")).select("corr").scalar()
+    return banded.groupBy("quintile").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("total_spend").alias("mean_spend"),
+        F.avg("completed_any").alias("completion_rate"),
+        F.avg("n_blind").alias("mean_blind"),
+    ).select("*", corr_completed.alias("corr_completed"), corr_blind.alias("corr_blind"))

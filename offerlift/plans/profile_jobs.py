@@ -97,3 +97,14 @@ def summary_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = C.customer_summary(c.profiles, c.events, c.attribution)
     table = summary.join(c.profiles.select("account_id", "age", "credit_card_limit", "account_age_days"), "account_id")
     return Pr.summary_correlations(table)
+
+
+def correlated_columns(spark: SparkSession, data_dir: str, threshold: float = 0.75) -> DataFrame:
+    """Summary columns strongly correlated with an earlier column, for feature pruning."""
+    return Pr.correlated_columns(summary_correlations(spark, data_dir), threshold=threshold)
+
+
+def spend_quintile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per spend quintile: mean spend, completion rate and blind redemptions."""
+    c = Campaign.of(spark, data_dir)
+    return Pr.spend_quintile_profile(C.customer_summary(c.profiles, c.events, c.attribution))

@@ -140,3 +140,40 @@ def test_summary_correlations_on_small_rows(spark):
     assert got[("x", "y")][1] == 3 and math.isclose(got[("x", "y")][0], 1.0)
     assert got[("y", "x")] == got[("x", "y")]
     assert got[("x", "k")] == (None, 4)
+
+
+def test_correlated_columns_follow_the_pair_table(spark, data_dir):
+    pairs = {(r.col_a, r.col_b): r.corr for r in J.summary_correlations(spark, data_dir).collect()}
+    cols = Pr.SUMMARY_NUMBERS
+    want = {}
+    for j, b in enumerate(cols):
+        for a in cols[:j]:
+            v = pairs[(a, b)]
+            if v is not None and abs(v) >= 0.5:
+                want[b] = (a, abs(v))
+                break
+    got = {r.column: (r.partner, r.abs_corr) for r in J.correlated_columns(spark, data_dir, threshold=0.5).collect()}
+    assert got.keys() == want.keys()
+    for k, (a, v) in want.items():
+        assert got[k][0] == a and math.isclose(got[k][1], v, abs_tol=1e-12)
+
+
+def test_spend_quintile_profile_matches_pandas(spark, data_dir):
+    c = Campaign.of(spark, data_dir)
+    s = C.customer_summary(c.profiles, c.events, c.attribution).toPandas()
+    s = s.sort_values(["total_spend", "account_id"]).reset_index(drop=True)
+    n = len(s)
+    r = s.index + 1
+    s["q"] = [1 if n <= 1 else max(1, math.ceil((x - 1) * 5 / (n - 1))) for x in r]
+    got = {row.quintile: row for row in J.spend_quintile_profile(spark, data_dir).collect()}
+    cc = s.total_spend.corr(s.completed_any.astype(float))
+    cb = s.total_spend.corr(s.n_blind.astype(float))
+    assert set(got) == set(s.q)
+    for q, part in s.groupby("q"):
+        row = got[q]
+        assert row.n == len(part)
+        assert math.isclose(row.mean_spend, part.total_spend.mean(), rel_tol=1e-9)
+        assert math.isclose(row.completion_rate, part.completed_any.mean(), rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(row.mean_blind, part.n_blind.mean(), rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(row.corr_completed, cc, abs_tol=1e-9)
+        assert math.isclose(row.corr_blind, cb, abs_tol=1e-9)
