@@ -413,3 +413,32 @@ def spend_quintile_profile(summary: DataFrame, k: int = 5) -> DataFrame:
         F.avg("completed_any").alias("completion_rate"),
         F.avg("n_blind").alias("mean_blind"),
     ).select("*", corr_completed.alias("corr_completed"), corr_blind.alias("corr_blind"))
+
+
+def amount_distribution(flat: DataFrame, bins: int = 40, trim_p: float = 0.99) -> DataFrame:
+    """Histogram of purchase amounts below the exact ``trim_p`` percentile, plus untrimmed stats.
+
+    Each row repeats p99 and the untrimmed mean, median and maximum; these come from one
+    aggregate read as scalar subqueries. The exact percentile keeps one count per distinct
+    amount, and amounts are in cents, so its buffer stays bounded.
+    """
+    amounts = flat.filter((F.col("event") == D.TRANSACTION) & F.col("amount").isNotNull()).select("amount")
+    stats = amounts.agg(
+        F.percentile("amount", F.lit(trim_p)).alias("p99"),
+        F.avg("amount").alias("mean"),
+        F.percentile("amount", F.lit(0.5)).alias("median"),
+        F.max("amount").alias("max"),
+    )
+    p99 = stats.select("p99").scalar()
+    trimmed = amounts.filter(F.col("amount") < p99)
+    hist = age_histogram(trimmed, bins=bins, col="amount").filter(F.col("bin").isNotNull())
+    return hist.select(
+        "bin",
+        "lo",
+        "hi",
+        "n",
+        p99.alias("p99"),
+        stats.select("mean").scalar().alias("mean"),
+        stats.select("median").scalar().alias("median"),
+        stats.select("max").scalar().alias("max"),
+    )

@@ -108,3 +108,8 @@ def spend_quintile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per spend quintile: mean spend, completion rate and blind redemptions."""
     c = Campaign.of(spark, data_dir)
     return Pr.spend_quintile_profile(C.customer_summary(c.profiles, c.events, c.attribution))
+
+
+def amount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """40-bin histogram of purchase amounts below the 99th percentile, with untrimmed stats."""
+    return Pr.amount_distribution(Campaign.of(spark, data_dir).events)

@@ -28,6 +28,7 @@ EXACT = {
     "registration_peak_day": J.registration_peak_day,
     "registration_cadence": J.registration_cadence,
     "limit_box_stats": J.limit_box_stats,
+    "amount_distribution": J.amount_distribution,
 }
 
 
