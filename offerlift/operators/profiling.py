@@ -442,3 +442,28 @@ def amount_distribution(flat: DataFrame, bins: int = 40, trim_p: float = 0.99) -
         stats.select("median").scalar().alias("median"),
         stats.select("max").scalar().alias("max"),
     )
+
+
+def age_density_by_gender(profiles: DataFrame, grid: Sequence[float] = tuple(float(x) for x in range(10, 121))) -> DataFrame:
+    """Gaussian kernel density of age per gender on a fixed grid, Scott-style bandwidth.
+
+    ``b = s * n^(-1/5)`` with ``s`` the sample standard deviation; genders with fewer than two
+    ages or a constant age are left out. Ages are first counted per gender and distinct age,
+    so the grid is spread over at most (genders x distinct ages) rows, never over profiles.
+    """
+    ages = profiles.filter(F.col("age").isNotNull()).select("gender", "age")
+    counts = ages.groupBy("gender", "age").agg(F.count(F.lit(1)).alias("c"))
+    stats = (
+        ages.groupBy("gender")
+        .agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("age").alias("s"))
+        .filter((F.col("n") >= 2) & (F.col("s") > 0))
+        .select("gender", "n", (F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("b"))
+    )
+    z = (F.col("x") - F.col("age")) / F.col("b")
+    phi = F.exp(F.lit(-0.5) * z * z) / F.lit((2.0 * 3.141592653589793) ** 0.5)
+    spread = counts.join(stats, "gender").select(
+        "gender", "age", "c", "n", "b", F.explode(F.array(*[F.lit(float(x)) for x in grid])).alias("x")
+    )
+    return spread.groupBy("gender", "x", "n", "b").agg(F.sum(F.col("c") * phi).alias("_k")).select(
+        "gender", "x", (F.col("_k") / (F.col("n") * F.col("b"))).alias("density")
+    )

@@ -113,3 +113,8 @@ def spend_quintile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """40-bin histogram of purchase amounts below the 99th percentile, with untrimmed stats."""
     return Pr.amount_distribution(Campaign.of(spark, data_dir).events)
+
+
+def age_density_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of age per gender on the ages 10 to 120."""
+    return Pr.age_density_by_gender(Campaign.of(spark, data_dir).profiles)

@@ -29,6 +29,7 @@ EXACT = {
     "registration_cadence": J.registration_cadence,
     "limit_box_stats": J.limit_box_stats,
     "amount_distribution": J.amount_distribution,
+    "age_density_by_gender": J.age_density_by_gender,
 }
 
 
