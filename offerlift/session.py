@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
+from py4j.protocol import Py4JError
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_WRITTEN: list[str] = []
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and stream state.
@@ -41,6 +46,31 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Later steps start from the files, so a lost executor costs no recomputation of what came
+    before. The folder is removed when the Python process ends.
+    """
+    path = scratch_path(df.sparkSession, name)
+    _WRITTEN.append(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@atexit.register
+def _remove_written() -> None:
+    context = SparkContext._active_spark_context
+    if not _WRITTEN or context is None or context._jsc is None:
+        return
+    try:
+        for path in _WRITTEN:
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+    except (Py4JError, OSError):
+        return  # the JVM is already gone; the folder stays for the cluster's own clean-up
+
+
 def bounded_rows(df: DataFrame, max_rows: int, what: str) -> int:
     """Count ``df`` and fail if it has more than ``max_rows`` rows."""
     n = df.limit(max_rows + 1).count()
