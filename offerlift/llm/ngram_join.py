@@ -29,7 +29,7 @@ from offerlift.llm.groups import group_bounds, spanning_links, whole_groups
 from offerlift.llm.words import mix, run_hashes, text_chunks, word_hashes
 from offerlift.session import stored
 
-FRAGMENT_NGRAMS = 4_000_000
+FRAGMENT_NGRAMS = 2_000_000
 BLOCK_DOCUMENTS = 1024
 BLOCK_NGRAMS = 2_000_000
 MATRIX_COLUMNS = 2048
@@ -89,7 +89,7 @@ def _fragments(n: int, count: int):
                 owner = np.repeat(np.arange(len(keys), dtype=np.int32), np.diff(first))
                 keep = once[owner]
                 grams, owner = grams[keep], owner[keep]
-                part = ((grams >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int32)
+                part = _spread(grams, count)
                 order = np.argsort(part.astype(np.uint16) if count < 1 << 16 else part, kind="stable")
                 part, owner, low = part[order], owner[order], grams[order].astype(np.uint32)
                 rows: dict[str, list] = {"fragment": [], "keys": [], "sizes": [], "grams": []}
@@ -113,20 +113,44 @@ def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
     return np.frombuffer(b"".join(v.as_buffer() for chunk in column.chunks for v in chunk), dtype=kind)
 
 
-def _shared_in_fragment(table: pa.Table) -> pa.Table:
-    """For each set, how many of its n-grams in this fragment are also in another set."""
-    keys, owner = np.unique(_joined(table["keys"], np.int64), return_inverse=True)
-    owner = np.repeat(owner.astype(np.uint64), _joined(table["sizes"], np.uint32))
-    pairs = np.sort(_joined(table["grams"], np.uint32).astype(np.uint64) << np.uint64(32) | owner)
-    del owner
-    pairs = pairs[np.concatenate(([True], pairs[1:] != pairs[:-1]))]
-    same = np.flatnonzero(pairs[1:] >> np.uint64(32) == pairs[:-1] >> np.uint64(32))
-    shared = np.zeros(len(pairs), dtype=bool)
-    shared[same] = True
-    shared[same + 1] = True
-    counts = np.bincount((pairs[shared] & np.uint64(0xFFFFFFFF)).astype(np.int64), minlength=len(keys))
-    some = counts > 0
-    return pa.table({"set_key": keys[some], "shared": counts[some].astype(np.int64)})
+def _spread(hashes: np.ndarray, count: int) -> np.ndarray:
+    """Number from 0 to ``count - 1`` for each 64-bit hash, by its upper half."""
+    return ((hashes.view(np.uint64) >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int32)
+
+
+def _shared_in_fragment(count: int):
+    """For each set, how many of its n-grams in this fragment are also in another set.
+
+    The partial counts are packed into at most ``count`` rows, one for each part of the sets.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        keys, owner = np.unique(_joined(table["keys"], np.int64), return_inverse=True)
+        owner = np.repeat(owner.astype(np.uint64), _joined(table["sizes"], np.uint32))
+        pairs = np.sort(_joined(table["grams"], np.uint32).astype(np.uint64) << np.uint64(32) | owner)
+        del owner
+        pairs = pairs[np.concatenate(([True], pairs[1:] != pairs[:-1]))]
+        same = np.flatnonzero(pairs[1:] >> np.uint64(32) == pairs[:-1] >> np.uint64(32))
+        shared = np.zeros(len(pairs), dtype=bool)
+        shared[same] = True
+        shared[same + 1] = True
+        counts = np.bincount((pairs[shared] & np.uint64(0xFFFFFFFF)).astype(np.int64), minlength=len(keys))
+        keys, counts = keys[counts > 0], counts[counts > 0].astype(np.uint32)
+        part = _spread(keys, count)
+        order = np.argsort(part, kind="stable")
+        part, keys, counts = part[order], keys[order], counts[order]
+        bounds = group_bounds(part)
+        cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+        return pa.table({"part": part[bounds[:-1]] if len(part) else part, "keys": cut(keys), "counts": cut(counts)})
+
+    return run
+
+
+def _sum_of_fragments(table: pa.Table) -> pa.Table:
+    """Add up the partial counts of each set over all fragments."""
+    keys, place = np.unique(_joined(table["keys"], np.int64), return_inverse=True)
+    total = np.bincount(place, weights=_joined(table["counts"], np.uint32), minlength=len(keys))
+    return pa.table({"set_key": keys, "shared": total.astype(np.int64)})
 
 
 def _sets(n: int):
@@ -212,11 +236,10 @@ def near_duplicate_groups(
     classes = profiles.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("id").alias("first_id"))
 
     total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
-    fragments = source.select("text").mapInArrow(
-        _fragments(n, 1 + total // FRAGMENT_NGRAMS), "fragment int, keys binary, sizes binary, grams binary"
-    )
-    shared = fragments.groupBy("fragment").applyInArrow(_shared_in_fragment, "set_key long, shared long")
-    shared = shared.groupBy("set_key").agg(F.sum("shared").alias("shared"))
+    count = 1 + total // FRAGMENT_NGRAMS
+    fragments = source.select("text").mapInArrow(_fragments(n, count), "fragment int, keys binary, sizes binary, grams binary")
+    shared = fragments.groupBy("fragment").applyInArrow(_shared_in_fragment(count), "part int, keys binary, counts binary")
+    shared = shared.groupBy("part").applyInArrow(_sum_of_fragments, "set_key long, shared long")
     candidates = stored(
         classes.join(shared, "set_key").where(F.col("shared") * 100 >= F.col("n_shingles") * percent), "ngram-candidates"
     )

@@ -13,7 +13,7 @@ import pyarrow as pa
 
 WORD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 RUN_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
