@@ -145,7 +145,9 @@ def repeated_windows(source: DataFrame, length: int) -> DataFrame:
         _anchors(length), "id long, anchor long, digest long, start int, windows int"
     )
     shared = found.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    met = stored(found.join(shared.select("anchor"), "anchor"), "repeat-anchors")
+    # Written first, so that the join below can split an anchor that very many documents hold.
+    shared = stored(shared.select("anchor"), "repeat-shared")
+    met = stored(found.join(shared, "anchor"), "repeat-anchors")
 
     stretch = met.groupBy("anchor", "digest").agg(F.min("id").alias("first_id"))
     stretch = stored(stretch, "repeat-stretches")
