@@ -30,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # are white space to Python only.
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 SPACES = [c for c in map(chr, range(0x3001)) if c.isspace()]
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
 KNOWN_WORD_CHARS = 64
 
 
