@@ -148,22 +148,14 @@ def age_histogram(profiles: DataFrame, bins: int = 20, col: str = "age") -> Data
 
 
 def gender_year_crosstab(profiles: DataFrame) -> DataFrame:
-    """Registration year by gender in long form, empty cells included, with row shares.
-
-    The cells come from a pivot on gender (a bounded list of values that Spark collects
-    itself), turned back to long form, so the year-by-gender grid is never built as a product.
-    """
+    """Registration year by gender in long form, empty cells included, with row shares."""
     valid = profiles.filter(F.col("registered_on").isNotNull()).select(
         F.year("registered_on").alias("year"), "gender"
     )
-    genders = sorted(r["gender"] for r in valid.select("gender").distinct().limit(D.MAX_CATALOGUE_ROWS).collect())
-    if not genders:
-        return valid.select("year", "gender", F.lit(0).cast("long").alias("n"), F.lit(None).cast("double").alias("row_share"))
-    wide = valid.groupBy("year").pivot("gender", genders).agg(F.count(F.lit(1)))
-    cells = F.array(
-        *[F.struct(F.lit(g).alias("gender"), F.coalesce(F.col(f"`{g}`"), F.lit(0)).cast("long").alias("n")) for g in genders]
-    )
-    long = wide.select("year", F.explode(cells).alias("_c")).select("year", "_c.gender", "_c.n")
+    genders = valid.select(F.sort_array(F.collect_set("gender"))).scalar()
+    cells = valid.select("year").distinct().select("year", F.explode(genders).alias("gender"))
+    counts = valid.groupBy("year", "gender").agg(F.count(F.lit(1)).alias("n"))
+    long = cells.join(counts, ["year", "gender"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
     per_year = Window.partitionBy("year")
     return long.select("year", "gender", "n", (F.col("n") / F.sum("n").over(per_year)).alias("row_share"))
 

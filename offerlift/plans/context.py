@@ -1,22 +1,20 @@
-"""One data folder's inputs and the tables derived from them, built once per Spark session.
+"""One data folder's inputs and the tables derived from them.
 
-Jobs share the cleaned inputs and the customer-by-wave panel. The panel is computed once per
-session and data folder and cut from its lineage with a reliable checkpoint, the way a data
-team would materialise the panel table once and run every report on it.
+Jobs share the cleaned inputs, the sends with their outcomes and the customer-by-wave panel. Both
+derived tables are computed once, cut from their lineage with a reliable checkpoint, and used
+again for as long as the folder's files stay the same.
 """
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from offerlift import defaults as D
 from offerlift.operators import panel as P
 from offerlift.operators.prepare import clean_profiles, encode_channels, flatten_payload
-from offerlift.session import materialize
+from offerlift.session import files_state, materialize
 from offerlift.sources.readers import read_events, read_offers, read_profiles
 
 OFFERS_TABLE = "offer_catalog"
@@ -41,13 +39,16 @@ class Campaign:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self.state: tuple = ()
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Campaign":
-        key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+        key = (spark.sparkContext.applicationId, data_dir)
+        state = tuple(files_state(spark, table_path(data_dir, t)) for t in (OFFERS_TABLE, PROFILES_TABLE, EVENTS_TABLE))
         found = _CACHE.get(key)
-        if found is None or found.spark is not spark:
+        if found is None or found.spark is not spark or found.state != state:
             found = _CACHE[key] = cls(spark, data_dir)
+            found.state = state
         return found
 
     # raw inputs ---------------------------------------------------------------------------
@@ -103,18 +104,11 @@ class Campaign:
 
     @cached_property
     def attribution(self) -> DataFrame:
-        """One row per send: the panel's treated rows with their attribution columns."""
-        return self.panel.filter(F.col("W") == 1).select(
-            "account_id",
-            "wave",
-            "offer_id",
-            "offer_type",
-            "t_end",
-            "first_view",
-            "first_comp",
-            "viewed",
-            "completed",
-            "view_before_comp",
-            "reward_paid",
-            "n_tx_after_view",
-        )
+        """One row per send, also where a customer got several offers in one wave."""
+        purchases = P.transaction_points(self.events)
+        return materialize(P.send_attribution(self.sends, self.events, purchases, self.waves))
+
+    @cached_property
+    def history(self) -> DataFrame:
+        """Purchases and offers before each wave, one row per customer and wave."""
+        return P.grid_history(self.grid, self.events, self.waves)

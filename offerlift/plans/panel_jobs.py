@@ -97,14 +97,14 @@ def horizon_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pre_wave_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point-in-time purchase history before each wave."""
-    return Campaign.of(spark, data_dir).panel.select(
+    return Campaign.of(spark, data_dir).history.select(
         "account_id", "wave", "n_tx_pre", "spend_pre", "avg_ticket_pre", "active_days_pre", "recency_days"
     )
 
 
 def pre_wave_offer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point-in-time offer history before each wave, with rates and the history flag."""
-    return Campaign.of(spark, data_dir).panel.select(
+    return Campaign.of(spark, data_dir).history.select(
         "account_id",
         "wave",
         "n_received_pre",

@@ -58,6 +58,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def files_state(spark: SparkSession, path: str) -> tuple:
+    """Path, size and modification time of every file at ``path``, to tell whether a table has changed."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(folder):
+        return ()
+    found, state = system.listFiles(folder, True), []
+    while found.hasNext():
+        file = found.next()
+        state.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(state))
+
+
 @atexit.register
 def _remove_written() -> None:
     context = SparkContext._active_spark_context

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from offerlift.operators import campaign as C
 from offerlift.operators import profiling as Pr
-from offerlift.plans import oracles
+from offerlift.plans import campaign_jobs, oracles, panel_jobs
 from offerlift.plans import profile_jobs as J
 from offerlift.plans.context import Campaign
 from tests.conftest import data_root
@@ -110,11 +110,34 @@ def test_job_runs_on_odd_rows(spark, name):
     fn(spark, odd_dir()).collect()
 
 
-def test_panel_report_stops_on_two_offers_in_one_wave(spark):
-    # The odd copy holds a customer with two different offers at the same wave; the panel
-    # cannot say which one was the treatment, so jobs built on it stop instead of guessing.
-    with pytest.raises(Exception, match="several sends in one wave"):
-        J.completion_rate_by_gender(spark, odd_dir()).collect()
+def test_summary_reports_keep_customers_with_two_offers_in_one_wave(spark):
+    # The odd copy holds a customer with two different offers at the same wave: two sends.
+    c = Campaign.of(spark, odd_dir())
+    assert C.customer_summary(c.profiles, c.events, c.attribution).count() == c.profiles.select("account_id").distinct().count()
+    assert c.attribution.count() == c.sends.count()
+    assert J.completion_rate_by_gender(spark, odd_dir()).count() > 0
+    assert panel_jobs.pre_wave_purchases(spark, odd_dir()).count() == c.grid.count()
+    with pytest.raises(ValueError, match="several offers in wave"):
+        panel_jobs.wave_validation(spark, odd_dir())
+
+
+def test_genders_are_compared_exactly(spark):
+    rows = [("2020-01-01", "M"), ("2020-02-01", "m"), ("2021-01-01", "M")]
+    profiles = spark.createDataFrame(rows, "registered_on string, gender string").withColumn("registered_on", F.to_date("registered_on"))
+    found = {(r.year, r.gender): (r.n, r.row_share) for r in Pr.gender_year_crosstab(profiles).collect()}
+    assert found == {(2020, "M"): (1, 0.5), (2020, "m"): (1, 0.5), (2021, "M"): (1, 1.0), (2021, "m"): (0, 0.0)}
+
+
+def test_changed_input_files_give_new_results(spark, small_dir, tmp_path):
+    for times in (1, 3):
+        for table in ("offer_catalog", "profiles", "customer_events"):
+            rows = spark.read.parquet(os.path.join(small_dir, f"{table}.parquet"))
+            if table == "customer_events":
+                for _ in range(times - 1):
+                    rows = rows.union(spark.read.parquet(os.path.join(small_dir, f"{table}.parquet")))
+            rows.write.mode("overwrite").parquet(str(tmp_path / f"{table}.parquet"))
+        found = campaign_jobs.event_coverage(spark, str(tmp_path)).agg(F.sum("n_events")).first()[0]
+        assert found == rows.count()
 
 
 def test_summary_correlations_match_pairwise_pandas(spark, data_dir):
