@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -78,34 +79,58 @@ def split_words(text: str) -> list[str]:
 
 
 @lru_cache(maxsize=2)
-def word_encoder(definition: str) -> Callable[[str], bytes]:
-    """Function from a text to its ids, as packed 32-bit integers.
+def word_encoder(definition: str, by_letters: bool = False) -> Callable[[list[str]], list[bytes]]:
+    """Function from texts to their ids, as packed 32-bit integers.
 
-    Ids of short words are kept for the next texts, up to a fixed number of words.
+    Ids of short words are kept for the next texts, up to a fixed number of words. ``by_letters`` says
+    that the vocabulary splits by ``SPLIT_PATTERN``.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core for each task
-    tokenizer = Tokenizer.from_str(definition)
+    splitting = Tokenizer.from_str(definition)
+    whole = Tokenizer(splitting.model)
+    characters = dict(enumerate(byte_characters()))
     known: dict[str, bytes] = {}
+    long: list[str] = []
 
-    def learn(words: list[str]) -> None:
-        found = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    def add(tokenizer: Tokenizer, words: list[str], spelled: list[str]) -> None:
+        if not words:
+            return
+        found = tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(found.ids, dtype=np.int32).tobytes()
         ends = (4 * np.searchsorted(np.array(found.word_ids), np.arange(len(words)), side="right")).tolist()
         known.update(zip(words, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+        long.extend(word for word in words if len(word) > KNOWN_WORD_CHARS)
 
-    def encode(text: str) -> bytes:
-        words = split_words(text)
-        new = list(set(words).difference(known))
-        if new:
-            if len(known) + len(new) > KNOWN_WORDS:
-                known.clear()
-                new = list(set(words))
-            learn(new)
-        ids = b"".join(map(known.__getitem__, words))
-        for word in new:
-            if len(word) > KNOWN_WORD_CHARS:
-                del known[word]
-        return ids
+    def learn(words: list[str]) -> None:
+        """Add new words. Letters and the punctuation after them are two matches of the usual pattern, so they need no search for it."""
+        marked, letters, others = [], set(), []
+        for word in words:
+            stem = word.rstrip(punctuation)
+            if not by_letters or not stem.removeprefix(" ").isalpha():
+                others.append(word)
+                continue
+            letters.add(stem)
+            if len(stem) < len(word):
+                marked.append((word, stem, word[len(stem) :]))
+        add(splitting, others, others)
+        stems = list(letters.difference(known))
+        add(whole, stems, "\n".join(stems).encode().decode("latin-1").translate(characters).split(characters[10]))
+        marks = list({mark for _, _, mark in marked}.difference(known))
+        add(splitting, marks, marks)
+        known.update((word, known[stem] + known[mark]) for word, stem, mark in marked)
+        long.extend(word for word, _, _ in marked if len(word) > KNOWN_WORD_CHARS)
+
+    def encode(texts: list[str]) -> list[bytes]:
+        split = [split_words(text) for text in texts]
+        words = set().union(*split)
+        if len(known) + len(words) > KNOWN_WORDS:
+            known.clear()
+        learn(list(words.difference(known)))
+        packed = [b"".join(map(known.__getitem__, words)) for words in split]
+        for word in long:
+            known.pop(word, None)
+        long.clear()
+        return packed
 
     return encode
 
@@ -119,14 +144,14 @@ def character_ends(text: bytes, token_bytes: np.ndarray) -> np.ndarray:
     return begun[np.cumsum(token_bytes) - 1].astype(np.int32) if len(token_bytes) else np.empty(0, dtype=np.int32)
 
 
-def _encode(definition: str, sizes: bytes, offsets: bool):
+def _encode(definition: str, by_letters: bool, sizes: bytes, offsets: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(definition)
+        encode = word_encoder(definition, by_letters)
         token_sizes = np.frombuffer(sizes, dtype=np.int32)
         for batch in batches:
             for start, texts in text_chunks(batch.column("text")):
                 texts = [t or "" for t in texts.to_pylist()]
-                packed = [encode(t) for t in texts]
+                packed = encode(texts)
                 bounds = pa.array(np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4, pa.int32())
                 columns = [batch.column("row").slice(start, len(texts)), pa.ListArray.from_arrays(bounds, pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))]
                 if offsets:
@@ -163,7 +188,7 @@ def encode_texts(
     schema = rows.select("row").schema.add("ids", ArrayType(IntegerType()))
     if offsets:
         schema = schema.add("ends", ArrayType(IntegerType()))
-    found = rows.mapInArrow(_encode(build_tokenizer(ranks, pattern).to_str(), sizes.tobytes(), offsets), schema)
+    found = rows.mapInArrow(_encode(build_tokenizer(ranks, pattern).to_str(), pattern == SPLIT_PATTERN, sizes.tobytes(), offsets), schema)
     return found.select(*(F.col(f"row.`{c}`") for c in others), *found.columns[1:])
 
 

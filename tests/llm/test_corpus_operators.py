@@ -109,6 +109,7 @@ def test_tokens_round_trip_as_by_a_second_library(spark):
         ranks = byte_bpe.read_ranks(lines)
     other = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = [*made_up_texts(4), "  two  blanks \n\t end ", "<|endoftext|> it's 12½ 👩‍🔬 é", "\0 nul", "\x1c!\x1c"]
+    texts += ["don't, won't!! 's", "x's' _a_ b,\n c), d", "日本語。 ß; İstanbul' a1,b2", "q" * 100 + "! " + "q" * 100]
     encoded = byte_bpe.encode_texts(documents(spark, texts), path, offsets=True)
     for row in byte_bpe.decode_ids(encoded, path).collect():
         text = texts[row["doc_id"]] or ""
