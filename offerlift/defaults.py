@@ -58,11 +58,8 @@ GENERATION_LAST = "gen_z"
 BOOTSTRAP_REPLICATES = 2000
 BOOTSTRAP_SEED = 42
 
-# Gradient-boosted tree settings of the original study.
-CONTROL_TREES = dict(max_iter=400, max_depth=4, step_size=0.05, subsampling_rate=0.8, seed=42)
-RESPONSE_TREES = dict(max_iter=400, max_depth=5, step_size=0.05, subsampling_rate=0.8, seed=42)
-ADJUST_TREES = dict(max_iter=200, max_depth=4, step_size=0.08, subsampling_rate=0.8, seed=42)
+# Forests behind the uplift and response models.
+FOREST = dict(numTrees=100, maxDepth=8, minInstancesPerNode=20, subsamplingRate=0.8, featureSubsetStrategy="onethird", seed=42)
 
-# Largest catalogue and wave list that may be broadcast or collected to the driver.
+# Largest catalogue that is broadcast; beyond it, joins shuffle.
 MAX_CATALOGUE_ROWS = 100_000
-MAX_WAVES = 10_000

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from offerlift import defaults as D
 from offerlift.functions.columns import band_label, ratio
 from offerlift.operators.ordering import global_rank, qini_points, rank_bands, running_totals
-from offerlift.session import bounded_rows, broadcast_bounded, materialize
+from offerlift.session import broadcast_bounded, materialize
 
 Y = f"y_net_h{D.TARGET_HORIZON}"
 
@@ -29,17 +29,8 @@ def age_band(col: str = "age") -> Column:
 
 
 def catalogue_array(offers: DataFrame, cols: Sequence[str] = ("offer_id", "offer_type")) -> Column:
-    """The catalogue as a literal array of structs, after checking its size.
-
-    The catalogue is a small dimension table; as a literal it pairs each row with every offer
-    through ``explode`` instead of a join.
-    """
-    bounded_rows(offers, D.MAX_CATALOGUE_ROWS, "offer catalogue")
-    rows = offers.select(*cols).orderBy("offer_id").collect()
-    fields = offers.select(*cols).schema.fields
-    return F.array(
-        *[F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in fields]) for r in rows]
-    )
+    """The catalogue as an array of structs in order of offer, which pairs a row with every offer."""
+    return offers.select(F.sort_array(F.collect_list(F.struct(*cols)))).scalar()
 
 
 # ----------------------------------------------------------------------------------------------

@@ -7,12 +7,15 @@ again for as long as the folder's files stay the same.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlift import defaults as D
+from offerlift.operators import models as M
 from offerlift.operators import panel as P
+from offerlift.operators.features import split_label, with_model_features
 from offerlift.operators.prepare import clean_profiles, encode_channels, flatten_payload
 from offerlift.session import files_state, materialize
 from offerlift.sources.readers import read_events, read_offers, read_profiles
@@ -83,9 +86,7 @@ class Campaign:
 
     @cached_property
     def durations(self) -> list[float]:
-        rows = self.offers.select("duration").distinct().limit(D.MAX_CATALOGUE_ROWS + 1).collect()
-        if len(rows) > D.MAX_CATALOGUE_ROWS:
-            raise ValueError("the catalogue has too many distinct durations")
+        rows = self.offers.select("duration").distinct().collect()
         return sorted(float(r["duration"]) for r in rows if r["duration"] is not None)
 
     # derived tables -----------------------------------------------------------------------
@@ -112,3 +113,30 @@ class Campaign:
     def history(self) -> DataFrame:
         """Purchases and offers before each wave, one row per customer and wave."""
         return P.grid_history(self.grid, self.events, self.waves)
+
+    # models -------------------------------------------------------------------------------
+    @cached_property
+    def features(self) -> DataFrame:
+        return with_model_features(self.panel)
+
+    def _models_path(self, name: str) -> str:
+        return f"{output_root(self.spark)}/models/{name}-{uuid.uuid4().hex[:12]}"
+
+    @cached_property
+    def uplift_models(self) -> dict[str, RandomForestRegressionModel]:
+        """Models of net spend without and with each type of offer, saved under the warehouse."""
+        models = M.fit_uplift(self.features.where(split_label() == "train"))
+        path = self._models_path("uplift")
+        for name, model in models.items():
+            model.save(f"{path}/{name}")
+        return models
+
+    @cached_property
+    def response_model(self) -> RandomForestRegressionModel:
+        """Model of redemptions after a view, saved with the sizes and base rates of its samples."""
+        rows = M.response_rows(self.features).withColumn("split", split_label())
+        model = M.fit_forest(rows.where("split = 'train'"), M.ALL_FEATURES, "y_response")
+        path = self._models_path("response")
+        model.save(f"{path}/model")
+        M.sample_sizes(rows).write.parquet(f"{path}/samples")
+        return model

@@ -45,14 +45,14 @@ def ingest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flattened event log, one row per raw row, written partitioned by event kind.
+    """The flattened event log, one row per raw row, written as a table.
 
-    Partitioning by kind lets later scans read only the kinds they need. The write replaces
+    The kind stays a column of the files, so an empty one is read back as written. The write replaces
     the whole table, so a rerun after a stop leaves exactly one copy of each input row.
     """
     c = Campaign.of(spark, data_dir)
     cols = ["account_id", "event", "offer_id", "amount", "reward", "t"]
-    return _write_and_load(spark, c.events, "events_flat", partition_by=("event",)).select(*cols)
+    return _write_and_load(spark, c.events, "events_flat").select(*cols)
 
 
 def wave_validation(spark: SparkSession, data_dir: str) -> DataFrame:

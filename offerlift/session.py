@@ -84,14 +84,6 @@ def _remove_written() -> None:
         return  # the JVM is already gone; the folder stays for the cluster's own clean-up
 
 
-def bounded_rows(df: DataFrame, max_rows: int, what: str) -> int:
-    """Count ``df`` and fail if it has more than ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; it is too large to broadcast")
-    return n
-
-
 def broadcast_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave it to a shuffle join."""
     n = df.limit(max_rows + 1).count()
