@@ -57,6 +57,7 @@ GENERATION_LAST = "gen_z"
 # Bootstrap settings.
 BOOTSTRAP_REPLICATES = 2000
 BOOTSTRAP_SEED = 42
+BOOTSTRAP_GROUPS = 65_536
 
 # Forests behind the uplift and response models.
 FOREST = dict(numTrees=100, maxDepth=8, minInstancesPerNode=20, subsamplingRate=0.8, featureSubsetStrategy="onethird", seed=42)

@@ -47,6 +47,15 @@ def ate_pooled(pool: DataFrame, y: str = Y) -> DataFrame:
 # ----------------------------------------------------------------------------------------------
 
 
+def unit_group(unit: Column) -> Column:
+    """One of a fixed number of groups for each unit that is resampled.
+
+    Units are summed per group before they meet the replicates, so the cost of resampling stops growing
+    with the data. Groups are random, so weighting whole groups spreads the estimate as weighting units does.
+    """
+    return F.pmod(F.xxhash64(unit), F.lit(D.BOOTSTRAP_GROUPS))
+
+
 def replicate_weights(df: DataFrame, unit: Column, n: int, seed: int) -> DataFrame:
     """``df`` with one row per replicate ``rep`` in 1..n and the unit's Poisson(1) weight ``rw``.
 
@@ -69,14 +78,9 @@ def bootstrap_ci(pool: DataFrame, y: str = Y, n: int = D.BOOTSTRAP_REPLICATES, s
 
     Replicates in which an arm drew no row are dropped; ``n_replicates`` counts those kept.
     """
-    rows = pool.select("W", F.col(y).alias("y"), F.concat_ws("|", "account_id", F.col("wave").cast("string")).alias("_k"))
-    w = replicate_weights(rows, F.col("_k"), n, seed)
-    per_rep = w.groupBy("rep").agg(
-        F.sum(F.when(F.col("W") == 1, F.col("rw") * F.col("y"))).alias("st"),
-        F.sum(F.when(F.col("W") == 1, F.col("rw"))).alias("nt"),
-        F.sum(F.when(F.col("W") == 0, F.col("rw") * F.col("y"))).alias("sc"),
-        F.sum(F.when(F.col("W") == 0, F.col("rw"))).alias("nc"),
-    )
+    sums = _unit_sums(pool, y, F.struct("account_id", "wave"), F.col("W"))
+    w = replicate_weights(sums, F.struct("unit", "label"), n, seed)
+    per_rep = w.groupBy("rep").agg(*_arm_sums())
     diffs = per_rep.filter((F.col("nt") > 0) & (F.col("nc") > 0)).select(
         (ratio(F.col("st"), F.col("nt")) - ratio(F.col("sc"), F.col("nc"))).alias("diff")
     )
@@ -85,13 +89,21 @@ def bootstrap_ci(pool: DataFrame, y: str = Y, n: int = D.BOOTSTRAP_REPLICATES, s
     return interval.select(ate.alias("ate"), "ci_lo", "ci_hi", "n_replicates")
 
 
-def _customer_sums(pool: DataFrame, y: str, label: Column) -> DataFrame:
-    """Per customer and label: sum of y and rows (the pre-aggregation before resampling)."""
-    return pool.groupBy("account_id", label.alias("label")).agg(
+def _unit_sums(pool: DataFrame, y: str, unit: Column, label: Column) -> DataFrame:
+    """Per group of units and label: sum of y and rows (the pre-aggregation before resampling)."""
+    return pool.groupBy(unit_group(unit).alias("unit"), label.alias("label")).agg(
         F.sum(F.col(y)).alias("s"), F.count(F.lit(1)).alias("c")
     )
 
 
+def _arm_sums() -> list[Column]:
+    """Weighted sum of y and rows of the treated (``st``, ``nt``) and of the controls (``sc``, ``nc``)."""
+    return [
+        F.sum(F.when(F.col("label") == arm, F.col("rw") * F.col(value))).alias(name)
+        for name, arm, value in (("st", 1, "s"), ("nt", 1, "c"), ("sc", 0, "s"), ("nc", 0, "c"))
+    ]
+
+
 def cluster_bootstrap_ci(
     pool: DataFrame, y: str = Y, n: int = D.BOOTSTRAP_REPLICATES, seed: int = D.BOOTSTRAP_SEED
 ) -> DataFrame:
@@ -100,14 +112,9 @@ def cluster_bootstrap_ci(
     Each replicate difference is sum of treated y / max(1, treated rows) minus the same for
     controls, both over the drawn customers.
     """
-    sums = _customer_sums(pool, y, F.col("W"))
-    w = replicate_weights(sums, F.col("account_id"), n, seed)
-    per_rep = w.groupBy("rep").agg(
-        F.sum(F.when(F.col("label") == 1, F.col("rw") * F.col("s"))).alias("st"),
-        F.sum(F.when(F.col("label") == 1, F.col("rw") * F.col("c"))).alias("nt"),
-        F.sum(F.when(F.col("label") == 0, F.col("rw") * F.col("s"))).alias("sc"),
-        F.sum(F.when(F.col("label") == 0, F.col("rw") * F.col("c"))).alias("nc"),
-    )
+    sums = _unit_sums(pool, y, F.col("account_id"), F.col("W"))
+    w = replicate_weights(sums, F.col("unit"), n, seed)
+    per_rep = w.groupBy("rep").agg(*_arm_sums())
     diff = F.coalesce(F.col("st"), F.lit(0.0)) / F.greatest(F.lit(1), F.coalesce(F.col("nt"), F.lit(0))) - F.coalesce(
         F.col("sc"), F.lit(0.0)
     ) / F.greatest(F.lit(1), F.coalesce(F.col("nc"), F.lit(0)))
@@ -146,17 +153,16 @@ def ate_by_wave(
         F.avg(F.when(F.col("t_iso"), F.col("y"))).alias("m_iso"),
         F.avg(F.when(F.col("ctl"), F.col("y"))).alias("m_ctl"),
     )
-    unit = F.concat_ws("|", "account_id", F.col("wave").cast("string"))
-    w = replicate_weights(rows, unit, n, seed)
+    sums = rows.groupBy("wave", "ctl", unit_group(F.struct("account_id", "wave")).alias("unit")).agg(
+        *[F.sum(F.when(F.col(flag), F.col("y"))).alias(f"s_{flag}") for flag in ("t_all", "t_iso", "ctl")],
+        *[F.count_if(flag).alias(f"n_{flag}") for flag in ("t_all", "t_iso", "ctl")],
+    )
+    w = replicate_weights(sums, F.struct("wave", "ctl", "unit"), n, seed)
 
-    def wsum(flag, val):
-        return F.sum(F.when(F.col(flag), F.col("rw") * val))
+    def mean(flag):
+        return ratio(F.sum(F.col("rw") * F.col(f"s_{flag}")), F.sum(F.col("rw") * F.col(f"n_{flag}")))
 
-    per_rep = w.groupBy("wave", "rep").agg(
-        ratio(wsum("t_all", F.col("y")), wsum("t_all", F.lit(1))).alias("a"),
-        ratio(wsum("t_iso", F.col("y")), wsum("t_iso", F.lit(1))).alias("i"),
-        ratio(wsum("ctl", F.col("y")), wsum("ctl", F.lit(1))).alias("c"),
-    )
+    per_rep = w.groupBy("wave", "rep").agg(mean("t_all").alias("a"), mean("t_iso").alias("i"), mean("ctl").alias("c"))
     qs = F.array(F.lit(0.025), F.lit(0.975))
     bounds = per_rep.groupBy("wave").agg(
         F.percentile(F.col("a") - F.col("c"), qs).alias("q_all"),
@@ -196,8 +202,8 @@ def ate_by_type(pool: DataFrame, y: str = Y, n: int = D.BOOTSTRAP_REPLICATES, se
     exact = treated.withColumn("mean_control", control).withColumn("ate", F.col("mean_treated") - F.col("mean_control"))
 
     label = F.when(F.col("W") == 1, F.col("offer_type")).otherwise(F.lit(CONTROL_LABEL))
-    sums = _customer_sums(pool, y, label)
-    w = replicate_weights(sums, F.col("account_id"), n, seed)
+    sums = _unit_sums(pool, y, F.col("account_id"), label)
+    w = replicate_weights(sums, F.col("unit"), n, seed)
     per_rep = w.groupBy("rep", "label").agg(
         F.sum(F.col("rw") * F.col("s")).alias("s"), F.sum(F.col("rw") * F.col("c")).alias("c")
     )

@@ -1,35 +1,51 @@
 """Streaming jobs over a data folder's event log, each run to the end of the present input.
 
-Every run takes fresh output and checkpoint folders under the session's shared checkpoint
-root, reads the whole log as a stream and returns the table the stream wrote.
+Each job keeps one table and one checkpoint for its input under the session's shared checkpoint
+root. A later run goes on where the last one stopped, also if that was in the middle, and
+returns the whole table.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlift.plans.context import EVENTS_TABLE, table_path
-from offerlift.session import scratch_path
+from offerlift.session import checkpoint_root, files_state
 from offerlift.streaming import events as S
 
 
+def _job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where a job keeps its table and checkpoint.
+
+    A log kept as a folder grows and is known by its path. A single file is complete, so one that
+    was replaced is another log.
+    """
+    path = table_path(data_dir, EVENTS_TABLE)
+    files = files_state(spark, path)
+    is_file = len(files) == 1 and files[0][0].endswith(f"/{EVENTS_TABLE}.parquet")
+    log = hashlib.sha256(repr(files if is_file else path).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/offerlift/streams/{job}-{log}"
+
+
 def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the event log, flatten each payload and append it to the flattened event table."""
-    root = scratch_path(spark, "stream_event_ingest")
+    root = _job_folder(spark, "event_ingest", data_dir)
     S.ingest_stream(S.event_stream(spark, table_path(data_dir, EVENTS_TABLE)), f"{root}/table", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/table")
 
 
 def stream_daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of events per day and kind from the event stream."""
-    root = scratch_path(spark, "stream_daily_event_counts")
+    root = _job_folder(spark, "daily_event_counts", data_dir)
     S.daily_counts_stream(S.event_stream(spark, table_path(data_dir, EVENTS_TABLE)), f"{root}/table", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/table")
 
 
 def stream_customer_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running purchase count, spend and last purchase time per customer from the stream."""
-    root = scratch_path(spark, "stream_customer_running_spend")
+    root = _job_folder(spark, "customer_running_spend", data_dir)
     events = S.event_stream(spark, table_path(data_dir, EVENTS_TABLE))
     S.running_spend_stream(events, f"{root}/table", f"{root}/checkpoint")
     return S.latest_version(spark, f"{root}/table")

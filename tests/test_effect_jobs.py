@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from offerlift import defaults
 from offerlift.operators import effects as E
 from offerlift.plans import effect_jobs as J
 from offerlift.plans import oracles
@@ -100,3 +101,11 @@ def test_interval_overlap_reads_types_in_effect_order(spark, data_dir):
     assert rows[-1].next_type is None and rows[-1].overlaps_next is None
     assert len({r.any_overlap for r in rows}) == 1
     assert rows[0].any_overlap == any(bool(r.overlaps_next) for r in rows)
+
+
+def test_few_groups_give_the_same_interval(spark, small_dir, monkeypatch):
+    many = J.bootstrap_ci(spark, small_dir).first()
+    monkeypatch.setattr(defaults, "BOOTSTRAP_GROUPS", 1024)
+    few = J.bootstrap_ci(spark, small_dir).first()
+    width = many["ci_hi"] - many["ci_lo"]
+    assert abs(few["ci_lo"] - many["ci_lo"]) < 0.1 * width and abs(few["ci_hi"] - many["ci_hi"]) < 0.1 * width

@@ -73,3 +73,21 @@ def test_running_spend_upserts_across_batches(spark):
     S.running_spend_stream(stream, out, os.path.join(root, "checkpoint"))
     got = {r.account_id: (r.n_transactions, r.total_spend, r.last_t) for r in S.latest_version(spark, out).collect()}
     assert got == {"a": (2, 6.5, 3.0), "b": (1, 2.0, 1.0), "c": (2, 8.0, 9.0)}
+
+
+def test_jobs_go_on_where_they_stopped(spark, tmp_path):
+    # Made-up events; the second file arrives after the first run has ended.
+    log = tmp_path / f"{EVENTS_TABLE}.parquet"
+
+    def arrive(amounts):
+        rows = [("a", "transaction", (None, None, amount, None), 1.0) for amount in amounts]
+        spark.createDataFrame(rows, EVENTS_SCHEMA).coalesce(1).write.mode("append").parquet(str(log))
+
+    arrive([1.0, 2.0])
+    assert J.stream_event_ingest(spark, str(tmp_path)).count() == 2
+    assert J.stream_customer_running_spend(spark, str(tmp_path)).first()["total_spend"] == 3.0
+    arrive([4.0])
+    assert sorted(r["amount"] for r in J.stream_event_ingest(spark, str(tmp_path)).collect()) == [1.0, 2.0, 4.0]
+    assert J.stream_daily_event_counts(spark, str(tmp_path)).first()["n"] == 3
+    assert J.stream_customer_running_spend(spark, str(tmp_path)).first()["total_spend"] == 7.0
+    assert J.stream_event_ingest(spark, str(tmp_path)).count() == 3
