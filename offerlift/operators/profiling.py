@@ -459,3 +459,26 @@ def age_density_by_gender(profiles: DataFrame, grid: Sequence[float] = tuple(flo
     return spread.groupBy("gender", "x", "n", "b").agg(F.sum(F.col("c") * phi).alias("_k")).select(
         "gender", "x", (F.col("_k") / (F.col("n") * F.col("b"))).alias("density")
     )
+
+
+def segment_profile(summary: DataFrame, column: str, bins: int = 5) -> DataFrame:
+    """Size and mean behaviour of the segments that one column of the customer summary makes.
+
+    A number is cut at its quantiles into right-closed bins from 0 on; equal values share a bin, so ties can leave
+    fewer of them, and missing is -1. Text makes one segment for each value. The range is that of the values found.
+    """
+    value = F.col(column)
+    if summary.schema[column].dataType.typeName() == "string":
+        segment = value
+    else:
+        edges = summary.select(F.percentile_approx(value, [i / bins for i in range(1, bins)], 10_000)).scalar()
+        above = sum((value > edges.getItem(i)).cast("int") for i in range(bins - 1))
+        segment = F.when(value.isNull(), F.lit("-1")).otherwise(above.cast("string"))
+    return summary.groupBy(F.lit(column).alias("column"), segment.alias("segment")).agg(
+        F.min(value).cast("string").alias("lowest"),
+        F.max(value).cast("string").alias("highest"),
+        F.count(F.lit(1)).alias("n_customers"),
+        F.avg("total_spend").alias("mean_spend"),
+        F.avg("avg_ticket").alias("mean_ticket"),
+        F.avg("n_transactions").alias("mean_transactions"),
+    )

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlift.operators import campaign as C
 from offerlift.operators import profiling as Pr
 from offerlift.plans.context import Campaign
+from offerlift.session import materialize
 
 
 def profile_describe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +122,13 @@ def amount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_density_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of age per gender on the ages 10 to 120."""
     return Pr.age_density_by_gender(Campaign.of(spark, data_dir).profiles)
+
+
+def segment_profile(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = ("age", "credit_card_limit", "account_age_days", "gender")
+) -> DataFrame:
+    """Spend, ticket and purchases of customers by age, credit limit, account age and gender."""
+    c = Campaign.of(spark, data_dir)
+    summary = C.customer_summary(c.profiles, c.events, c.attribution)
+    table = materialize(summary.join(c.profiles.drop("gender", "incomplete_profile"), "account_id"))
+    return reduce(DataFrame.unionByName, [Pr.segment_profile(table, column) for column in columns])

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerlift.plans import campaign_jobs as J
-from offerlift.plans import oracles
+from offerlift.plans import effect_jobs, oracles, profile_jobs
 from offerlift.plans.context import Campaign
 from tests.helpers import assert_same, duck_frame
 
@@ -50,3 +50,20 @@ def test_sample_is_reproducible_and_from_the_arm(spark, data_dir):
     assert all(r.W == 1 and r.offer_id is not None for r in a)
     c = J.sample_customers(spark, data_dir, wave=17.0, w=1, n=7, seed=4).collect()
     assert {r.account_id for r in a} != {r.account_id for r in c}
+
+
+def test_send_effects_average_to_those_of_isolated_waves(spark, data_dir):
+    sends = J.send_level_effects(spark, data_dir)
+    known = sends.where("n_active_offers = 0").join(Campaign.of(spark, data_dir).profiles, "account_id", "left_semi")
+    means = {r["wave"]: r["m"] for r in known.groupBy("wave").agg(F.avg("effect").alias("m")).collect()}
+    waves = effect_jobs.ate_by_wave(spark, data_dir, n=10).where("group = 'isolated' AND ate IS NOT NULL").collect()
+    assert waves and all(means[r["wave"]] == pytest.approx(r["ate"]) for r in waves)
+    assert sends.count() == Campaign.of(spark, data_dir).sends.count()
+
+
+def test_segments_hold_every_customer_once(spark, data_dir):
+    segments = profile_jobs.segment_profile(spark, data_dir).toPandas()
+    n_customers = Campaign.of(spark, data_dir).profiles.count()
+    assert (segments.groupby("column")["n_customers"].sum() == n_customers).all()
+    ages = segments[(segments["column"] == "age") & (segments["segment"] != "-1")].sort_values("segment")
+    assert (ages["highest"].astype(float).values[:-1] < ages["lowest"].astype(float).values[1:]).all()
