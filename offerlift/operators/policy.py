@@ -139,9 +139,8 @@ def recommend_offers(requests: DataFrame, policy: DataFrame, offers: DataFrame)
     """For each distinct requested id: ``offer`` with its terms, ``no_offer``, or ``unknown``."""
     ids = requests.select("account_id").distinct()
     catalogue = broadcast_bounded(offers.select(*OFFER_TERMS), D.MAX_CATALOGUE_ROWS)
-    chosen = policy.join(catalogue, policy["best_offer_id"] == catalogue["offer_id"], "left").select(
-        policy["account_id"], "send", "best_cate", *[catalogue[c] for c in OFFER_TERMS]
-    )
+    best = policy.select("account_id", "send", "best_cate", F.col("best_offer_id").alias("offer_id"))
+    chosen = best.join(catalogue, "offer_id", "left").select("account_id", "send", "best_cate", *OFFER_TERMS)
     joined = ids.join(chosen, "account_id", "left")
     status = (
         F.when(F.col("send").isNull(), F.lit("unknown"))
