@@ -45,9 +45,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every crawled page, by rules and by the reputation of its host."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    judged = url_filter.judge_urls(pages, URL_RULES)
+    """Allow or block every crawled page, by rules and by how often its host's pages have poor text."""
+    pages = url_filter.with_poor_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    judged = url_filter.judge_urls(pages, URL_RULES, bad=F.col("poor_text"))
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_share", "bad_share_bound")
 
 

@@ -16,6 +16,8 @@ from offerlift.session import stored
 
 SECOND_LEVEL = ("ac", "co", "com", "edu", "gov", "net", "org")
 LEVELS = ("suffix", "domain", "host")
+# What a page holds besides its own text: code, menus, headings (they often repeat the text) and comments.
+AROUND_TEXT = r"(?is)<(head|script|style|nav|header|footer|h[1-6])\b.*?</\1\s*>|<!--.*?-->"
 
 
 def lower_ascii(text: Column) -> Column:
@@ -52,6 +54,34 @@ def host_levels(host: Column) -> tuple[Column, Column]:
     return F.when(double, last[2]).otherwise(last[1]), F.when(double, last[1]).otherwise(last[0])
 
 
+def with_poor_text(
+    pages: DataFrame,
+    html_column: str = "html",
+    into: str = "poor_text",
+    least_letters: int = 100,
+    letter_share: float = 0.8,
+    repeated_share: float = 0.3,
+) -> DataFrame:
+    """Replace each page's HTML by whether its text is poor; null where there is no HTML.
+
+    A text is poor if it has fewer than ``least_letters`` letters, if letters are less than
+    ``letter_share`` of it (white space aside), or if more than ``repeated_share`` of it repeats earlier
+    parts of the page word for word. Letters of all scripts count alike. Other columns pass through.
+    """
+    others = [c for c in pages.columns if c not in (html_column, into)]
+    row = F.struct(*(F.col(f"`{c}`") for c in others)).alias("row")
+    text = F.regexp_replace(F.regexp_replace(f"`{html_column}`", AROUND_TEXT, " "), r"\s+", "")
+    parts = pages.select(row, F.split(text, "<[^<>]*>").alias("parts"))
+    texts = parts.select("row", F.array_join("parts", "").alias("text"), F.length(F.array_join(F.array_distinct("parts"), "")).alias("distinct"))
+    counted = texts.select("row", "distinct", F.length("text").alias("solid"), F.length(F.regexp_replace("text", r"[^\p{L}\p{M}]+", "")).alias("letters"))
+    poor = (
+        (F.col("letters") < least_letters)
+        | (F.col("letters") < letter_share * F.col("solid"))
+        | (F.col("distinct") < (1 - repeated_share) * F.col("solid"))
+    )
+    return counted.select(*(F.col(f"row.`{c}`") for c in others), poor.alias(into))
+
+
 def prior_strength(groups: DataFrame) -> float:
     """How many pages the parent's estimate is worth, by the method of moments.
 
@@ -111,8 +141,10 @@ def judge_urls(
 ) -> DataFrame:
     """Allow or block every page by the longest fitting rule, or else by its host's reputation.
 
-    ``rules`` maps ``host/path`` to ``allow`` or ``block``. ``bad`` labels pages (true, false or null); by
-    default the pages that a rule covers are the labelled ones. A page without a rule is blocked
+    ``rules`` maps ``host/path`` to ``allow`` or ``block``. ``bad`` labels pages (true, false or null) by
+    something seen on the pages themselves, such as ``with_poor_text``. By default the pages that a
+    rule covers are the labelled ones, and reputation only carries the rules on to their
+    neighbours. A page without a rule is blocked
     when its host's share of bad pages, less ``deviations`` standard deviations, is over ``share``.
 
     Returns the input rows with ``host``, ``path``, ``rule``, ``verdict``, ``bad_share`` and

@@ -10,7 +10,7 @@ from itertools import combinations
 
 import pytest
 
-from offerlift.llm import byte_bpe, chat_format, fingerprints, ngram_join, packing, secret_scan, substring_dedup, toxicity, url_filter, vector_dedup
+from offerlift.llm import byte_bpe, chat_format, fingerprints, jobs, ngram_join, packing, secret_scan, substring_dedup, toxicity, url_filter, vector_dedup
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, row string, ids string"
@@ -194,6 +194,25 @@ def test_url_rules_and_reputation(spark):
     assert found[120]["host"] == found[121]["path"] == "" and len(found) == len(urls)
 
 
+def test_hosts_are_judged_by_what_their_pages_hold(spark):
+    # Made-up pages: under one suffix, with block rules only, one host has prose and one has junk.
+    draw = random.Random(9)
+    prose = lambda: " ".join("".join(draw.choices("abcdeéü日", k=6)) for _ in range(60))
+    page = lambda text: f"<html><head><title>t</title></head><script>var a = '<p>';</script><h1>{text[:40]}</h1><p>{text}</p></html>"
+    junk = [lambda: "12 ## %% " * 40, lambda: "short", lambda: "</p><p>".join([prose()] * 3)]
+    rows = [(i, f"http://good.a.net/{i % 2}/{i}", page(prose())) for i in range(60)]
+    rows += [(i, f"http://poor.b.net/{i % 2}/{i}", page(junk[i % 3]())) for i in range(60, 120)] + [(120, "http://good.a.net/0/", None)]
+    seen = url_filter.with_poor_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["poor_text"] for r in seen.collect()} == {i: None if i == 120 else i >= 60 for i in range(121)}
+    found = url_filter.judge_urls(seen, {"net/1": "block"}, bad=seen["poor_text"]).where("rule IS NULL").collect()
+    assert {(r["host"], r["verdict"]) for r in found} == {("good.a.net", "allow"), ("poor.b.net", "block")}
+
+
+def test_url_job_learns_from_pages_and_not_from_its_rules(spark, data_dir):
+    found = jobs.url_verdicts(spark, data_dir).where("rule IS NULL AND host LIKE '%.net'")
+    assert found.where("verdict = 'allow'").count() > 0
+
+
 @pytest.mark.parametrize("name", ["ngrams", "passages", "vectors", "packing", "chat", "urls", "secrets", "toxicity"])
 def test_empty_tables_give_empty_results(spark, name):
     docs = documents(spark, ["x"]).where("false")
