@@ -42,6 +42,10 @@ def byte_characters() -> list[str]:
     return [chr(b if b in visible else next(others)) for b in range(256)]
 
 
+def default_rank_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
@@ -71,6 +75,15 @@ def build_tokenizer(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> To
     return tokenizer
 
 
+def load_vocabulary(rank_file: str, pattern: str = SPLIT_PATTERN) -> tuple[str, np.ndarray]:
+    """The tokenizer's definition for ``word_encoder``, and the number of bytes of each token."""
+    with open(rank_file, "rb") as lines:
+        ranks = read_ranks(lines)
+    sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int32)
+    sizes[list(ranks.values())] = [len(token) for token in ranks]
+    return build_tokenizer(ranks, pattern).to_str(), sizes
+
+
 def split_words(text: str) -> list[str]:
     """Cut a text into the words of ``WORD``, or into runs of them where that is faster."""
     if "\0" in text or text[:1] == " " or any(c + " " in text for c in (SPACES[:10] if text.isascii() else SPACES)):
@@ -179,16 +192,13 @@ def encode_texts(
     rank file is read where the job starts and sent to the tasks; its size is that of the
     vocabulary. An empty table gives an empty result.
     """
-    with open(rank_file, "rb") as lines:
-        ranks = read_ranks(lines)
-    sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int32)
-    sizes[list(ranks.values())] = [len(token) for token in ranks]
+    definition, sizes = load_vocabulary(rank_file, pattern)
     others = [c for c in docs.columns if c not in (text_column, "ids", "ends")]
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"), F.col(f"`{text_column}`").cast("string").alias("text"))
     schema = rows.select("row").schema.add("ids", ArrayType(IntegerType()))
     if offsets:
         schema = schema.add("ends", ArrayType(IntegerType()))
-    found = rows.mapInArrow(_encode(build_tokenizer(ranks, pattern).to_str(), pattern == SPLIT_PATTERN, sizes.tobytes(), offsets), schema)
+    found = rows.mapInArrow(_encode(definition, pattern == SPLIT_PATTERN, sizes.tobytes(), offsets), schema)
     return found.select(*(F.col(f"row.`{c}`") for c in others), *found.columns[1:])
 
 

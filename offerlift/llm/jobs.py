@@ -6,8 +6,6 @@ A data folder holds ``documents.parquet``, ``embeddings.parquet``, ``pages.parqu
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +51,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document into tokens and decode the tokens again, with a digest of each."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ranks = byte_bpe.default_rank_file()
     encoded = byte_bpe.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
     decoded = byte_bpe.decode_ids(encoded, ranks)
     return decoded.select(
@@ -89,5 +87,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into training sequences of 512, 1,024 or 2,048 words."""
+    """All documents packed into training sequences of 512, 1,024 or 2,048 tokens."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"))

@@ -1,7 +1,7 @@
 """Packing of documents into training sequences of several permitted lengths, by best fit.
 
 Pieces are placed by falling size, each into the open sequence with the least room that still
-holds it. Where none does, the permitted length is opened that costs least for each word it can
+holds it. Where none does, the permitted length is opened that costs least for each token it can
 be filled with: long ones while many pieces wait, short ones for the last. In the end every
 sequence shrinks to the shortest permitted length that holds its contents.
 
@@ -11,16 +11,22 @@ nothing is shuffled and a task's memory does not grow with the input.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlift.llm.words import string_buffers, text_chunks, word_spans
+from offerlift.llm.byte_bpe import character_ends, default_rank_file, load_vocabulary, word_encoder
+from offerlift.llm.words import text_chunks
 
 WINDOW_BYTES = 32 << 20
+CHARACTER_TOKENS = 4  # no character has more bytes, so none has more tokens
+# Up to the last place where white space follows a solid character. No token reaches over such a place, and
+# the texts on both sides have the same tokens apart as together.
+WORD_END = re.compile(r"(?s:.*)[\S\x1c-\x1f](?=[^\S\x1c-\x1f])")
 
 
 def best_fit(sizes: Sequence[int], lengths: Sequence[int], overhead: int) -> list[tuple[int, list[int]]]:
@@ -30,7 +36,7 @@ def best_fit(sizes: Sequence[int], lengths: Sequence[int], overhead: int) -> lis
     bins: list[list[int]] = []
     filled: list[int] = []
     by_room: dict[int, list[int]] = {}
-    rooms = 0  # bit n is set if an open sequence has room for n words
+    rooms = 0  # bit n is set if an open sequence has room for n tokens
     for piece in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
         size = sizes[piece]
         fits = rooms >> size
@@ -52,21 +58,56 @@ def best_fit(sizes: Sequence[int], lengths: Sequence[int], overhead: int) -> lis
     return [(next(n for n in lengths if n >= used), pieces) for used, pieces in zip(filled, bins)]
 
 
-def _pieces(ids: pa.Array, texts: pa.Array, longest: int) -> Iterator[tuple]:
-    """(id, first word, number of words, text) of each document, cut after every ``longest`` words."""
-    data, offsets = string_buffers(texts)
-    starts, _, first = word_spans(data, offsets)
-    whole = texts.to_pylist()
-    for i, (doc_id, words) in enumerate(zip(ids.to_pylist(), np.diff(first).tolist())):
-        if words <= longest:
-            yield doc_id, 0, words, whole[i] or ""
+def _fitting(text: str, longest: int, count: Callable[[str], int]) -> Iterator[tuple[int, str]]:
+    """(tokens, text) of the whole text, or of its halves where it has too many tokens."""
+    tokens = count(text)
+    if tokens <= longest:
+        yield tokens, text
+    else:
+        yield from _fitting(text[: len(text) // 2], longest, count)
+        yield from _fitting(text[len(text) // 2 :], longest, count)
+
+
+def cut_text(text: str, ends: np.ndarray, longest: int, count: Callable[[str], int]) -> Iterator[tuple[int, str]]:
+    """(tokens, text) of pieces with at most ``longest`` tokens each, cut between words where possible.
+
+    ``ends`` are the text's ``character_ends``. A word is cut only if it is too long for a piece; what
+    is left and right of such a cut can have other tokens than before, so it is counted again.
+    """
+    start = first = 0
+    between_words = True
+    while start < len(text):
+        cut, after, cut_between = len(text), len(ends), True
+        if after - first > longest:
+            cut = int(ends[first + longest - 1])
+            cut -= int(ends[first + longest] == cut)  # the last character goes on in the next token
+            word_end = WORD_END.match(text, start, cut + 1)
+            cut_between = word_end is not None
+            cut = word_end.end() if word_end else cut
+            after = int(np.searchsorted(ends, cut, side="right"))
+        if between_words and cut_between:
+            yield after - first, text[start:cut]
+        else:
+            yield from _fitting(text[start:cut], longest, count)
+        start, first, between_words = cut, after, cut_between
+
+
+def _pieces(ids: pa.Array, texts: pa.Array, longest: int, encode: Callable[[list[str]], list[bytes]], token_bytes: np.ndarray) -> Iterator[tuple]:
+    """(id, tokens before it, number of tokens, text) of each document or, if it is too long, of its pieces."""
+    whole = [t or "" for t in texts.to_pylist()]
+    count = lambda text: len(encode([text])[0]) // 4
+    for doc_id, text, packed in zip(ids.to_pylist(), whole, encode(whole)):
+        if len(packed) // 4 <= longest:
+            yield doc_id, 0, len(packed) // 4, text
             continue
-        cuts = [offsets[i], *starts[first[i] + longest : first[i + 1] : longest], offsets[i + 1]]
-        for n, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            yield doc_id, n * longest, min(longest, words - n * longest), data[a:b].tobytes().decode()
+        before = 0
+        ends = character_ends(text.encode(), token_bytes[np.frombuffer(packed, dtype=np.int32)])
+        for tokens, piece in cut_text(text, ends, longest, count):
+            yield doc_id, before, tokens, piece
+            before += tokens
 
 
-def _pack(lengths: tuple[int, ...], overhead: int):
+def _pack(lengths: tuple[int, ...], overhead: int, definition: str, token_bytes: np.ndarray):
     def packed(pieces: list[tuple]) -> pa.RecordBatch:
         bins = best_fit([p[2] for p in pieces], lengths, overhead)
         column = lambda k, kind: pa.array([[pieces[i][k] for i in members] for _, members in bins], pa.list_(kind))
@@ -78,15 +119,16 @@ def _pack(lengths: tuple[int, ...], overhead: int):
                 column(1, pa.int32()),
                 column(3, pa.string()),
             ],
-            ["length", "n_words", "doc_ids", "first_words", "texts"],
+            ["length", "n_tokens", "doc_ids", "first_tokens", "texts"],
         )
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = word_encoder(definition, by_letters=True)
         window: list[tuple] = []
         held = 0
         for batch in batches:
             for start, texts in text_chunks(batch.column("text")):
-                window.extend(_pieces(batch.column("id").slice(start, len(texts)), texts, max(lengths)))
+                window.extend(_pieces(batch.column("id").slice(start, len(texts)), texts, max(lengths), encode, token_bytes))
                 held += texts.nbytes
                 if held > WINDOW_BYTES:
                     yield packed(window)
@@ -103,23 +145,26 @@ def pack_documents(
     text_column: str = "text",
     lengths: tuple[int, ...] = (512, 1024, 2048),
     overhead: int = 16,
+    rank_file: str | None = None,
 ) -> DataFrame:
-    """Training sequences of at most ``length`` words, filled with whole documents where possible.
-
-    Words are runs of anything but space and control white space. Returns one row per sequence:
-    ``length`` (one of ``lengths``), ``n_words``, and for every piece in it ``doc_ids``, ``first_words``
-    (the piece's first word within its document) and ``texts``. ``overhead`` is the cost of a
-    sequence in words, besides its length.
-
-    A document over the largest length is cut between words; its pieces in order give back the whole
-    text. Null, empty and blank texts take no room but stay in some sequence. Repeated rows and
-    null ids are packed like others. Other columns are ignored, whatever their names. An empty
-    table gives an empty result.
+    """Training sequences of at most ``length`` tokens, filled with whole documents where possible.
+
+    Tokens are those of the byte-level vocabulary in ``rank_file``, by default ``byte_bpe_50k.tiktoken`` in
+    the folder that ``TOKENIZER_DIR`` names. Returns one row per sequence: ``length`` (one of ``lengths``),
+    ``n_tokens``, and for every piece in it ``doc_ids``, ``first_tokens`` (how many tokens of its document
+    come before the piece) and ``texts``. Each text is tokenized by itself; separators are not counted.
+    ``overhead`` is the cost of a sequence in tokens, besides its length.
+
+    A document over the largest length is cut between words, and a word over it between characters;
+    the pieces in order give back the whole text. Null and empty texts take no room but stay in
+    some sequence. Repeated rows and null ids are packed like others. Other columns are ignored,
+    whatever their names. An empty table gives an empty result.
     """
-    if not lengths or min(lengths) < 1:
-        raise ValueError("lengths must be positive")
+    if not lengths or min(lengths) < 1 or max(lengths) < CHARACTER_TOKENS:
+        raise ValueError(f"lengths must be positive, and the largest at least {CHARACTER_TOKENS}")
+    definition, token_bytes = load_vocabulary(rank_file or default_rank_file())
     source = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text_column}`").cast("string").alias("text"))
     return source.mapInArrow(
-        _pack(tuple(lengths), overhead),
-        "length int, n_words int, doc_ids array<long>, first_words array<int>, texts array<string>",
+        _pack(tuple(lengths), overhead, definition, token_bytes),
+        "length int, n_tokens int, doc_ids array<long>, first_tokens array<int>, texts array<string>",
     )

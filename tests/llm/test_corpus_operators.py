@@ -101,13 +101,17 @@ def test_vector_groups_match_all_pairs(spark):
     }
 
 
-def test_tokens_round_trip_as_by_a_second_library(spark):
+def second_library():
     import tiktoken
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as lines:
         ranks = byte_bpe.read_ranks(lines)
-    other = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return path, tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def test_tokens_round_trip_as_by_a_second_library(spark):
+    path, other = second_library()
     texts = [*made_up_texts(4), "  two  blanks \n\t end ", "<|endoftext|> it's 12½ 👩‍🔬 é", "\0 nul", "\x1c!\x1c"]
     texts += ["don't, won't!! 's", "x's' _a_ b,\n c), d", "日本語。 ß; İstanbul' a1,b2", "q" * 100 + "! " + "q" * 100]
     encoded = byte_bpe.encode_texts(documents(spark, texts), path, offsets=True)
@@ -145,11 +149,25 @@ def test_chat_examples_give_back_every_turn(spark):
 def test_packing_keeps_every_text_and_fills_well(spark):
     texts = made_up_texts(6, 400) + [" ".join(f"v{i}" for i in range(5000))]
     rows = packing.pack_documents(documents(spark, texts).coalesce(1), lengths=(128, 256, 512)).collect()
-    pieces = sorted((i, first, text) for r in rows for i, first, text in zip(r["doc_ids"], r["first_words"], r["texts"]))
+    pieces = sorted((i, first, text) for r in rows for i, first, text in zip(r["doc_ids"], r["first_tokens"], r["texts"]))
     joined = {i: "".join(t for j, _, t in pieces if j == i) for i in {p[0] for p in pieces}}
     assert joined == {i: t or "" for i, t in enumerate(texts)}
-    assert all(r["n_words"] <= r["length"] for r in rows)
-    assert sum(r["n_words"] for r in rows) > 0.97 * sum(r["length"] for r in rows)
+    assert all(r["n_tokens"] <= r["length"] for r in rows)
+    assert sum(r["n_tokens"] for r in rows) > 0.97 * sum(r["length"] for r in rows)
+
+
+@pytest.mark.parametrize("lengths", [(128, 512), (3, 5)])
+def test_packed_lengths_bound_the_tokens(spark, lengths):
+    # Made-up texts, many without white space or with nothing else.
+    draw = random.Random(10)
+    run = lambda letters, n: "".join(draw.choices(letters, k=n))
+    texts = [run("日本語中文。漢字", 3000), run("ABCdef0123+/", 4000), run("😀é'sx日", 2000), run(" \n\t\u3000\x1c\x85", 3000), run("ab' \n\u00a0\x1f日", 6000)]
+    texts += ["short " + run("ABCdef0123", 3000) + " end" * 700, *made_up_texts(11)]
+    _, other = second_library()
+    rows = packing.pack_documents(documents(spark, texts), lengths=lengths).collect()
+    assert all(r["n_tokens"] == sum(len(other.encode_ordinary(t)) for t in r["texts"]) <= r["length"] for r in rows)
+    pieces = sorted((i, first, text) for r in rows for i, first, text in zip(r["doc_ids"], r["first_tokens"], r["texts"]))
+    assert ["".join(t for j, _, t in pieces if j == i) for i in range(len(texts))] == [t or "" for t in texts]
 
 
 def test_secrets_by_pattern_and_by_learned_format(spark):
