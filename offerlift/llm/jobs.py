@@ -1,7 +1,7 @@
 """One job per corpus task, taking ``(spark, data_dir)`` and returning a DataFrame.
 
-A data folder holds ``documents.parquet``, ``embeddings.parquet``, ``pages.parquet`` and
-``labels.parquet``. The jobs read whole tables; digests stand for long texts in their results.
+A data folder holds ``documents.parquet``, ``embeddings.parquet``, ``pages.parquet``,
+``labels.parquet`` and ``benchmark.parquet``. The jobs read whole tables; digests stand for long texts in their results.
 """
 
 from __future__ import annotations
@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlift.llm import byte_bpe, ngram_join, packing, secret_scan, substring_dedup, toxicity, url_filter, vector_dedup
+from offerlift.llm import (
+    byte_bpe,
+    collocations,
+    lexical_search,
+    ngram_join,
+    packing,
+    secret_scan,
+    substring_dedup,
+    toxicity,
+    url_filter,
+    vector_dedup,
+    vector_search,
+)
 
 URL_RULES = {
     "com/": "allow",
@@ -89,3 +101,19 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of 512, 1,024 or 2,048 tokens."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language of the documents."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten nearest vectors, by inner product, of every hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return vector_search.top_inner_products(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, to find leaked test texts."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
