@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from offerlift import defaults as D
 from offerlift.functions.columns import hash_uniform, poisson_one, ratio
+from offerlift.operators.ordering import percentiles
 
 Y = f"y_net_h{D.TARGET_HORIZON}"
 
@@ -70,7 +71,7 @@ def replicate_weights(df: DataFrame, unit: Column, n: int, seed: int) -> DataFra
 
 def _percentiles(diff: Column) -> list[Column]:
     q = F.percentile(diff, F.array(F.lit(0.025), F.lit(0.975)))
-    return [q.getItem(0).alias("ci_lo"), q.getItem(1).alias("ci_hi")]
+    return [q[0].alias("ci_lo"), q[1].alias("ci_hi")]
 
 
 def bootstrap_ci(pool: DataFrame, y: str = Y, n: int = D.BOOTSTRAP_REPLICATES, seed: int = D.BOOTSTRAP_SEED) -> DataFrame:
@@ -289,17 +290,15 @@ def mix_shift_gain(pool: DataFrame, to_type: str = "discount", y: str = Y) -> Da
 def spend_strata(pool: DataFrame, col: str = "spend_pre") -> Column:
     """Stratum 0 for no spend, then 1 to 4 by quartiles of positive spend (right-closed).
 
-    The quartiles come from one scalar subquery over the pool's positive values.
+    The quartiles are exact and found over many tasks.
     """
-    q = pool.filter(F.col(col) > 0).select(
-        F.percentile(F.col(col), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    ).scalar()
+    q = [F.lit(x).cast("double") for x in percentiles(pool.filter(F.col(col) > 0), col, (0.25, 0.5, 0.75))]
     x = F.col(col)
     return (
         F.when(x == 0, 0)
-        .when(x <= q.getItem(0), 1)
-        .when(x <= q.getItem(1), 2)
-        .when(x <= q.getItem(2), 3)
+        .when(x <= q[0], 1)
+        .when(x <= q[1], 2)
+        .when(x <= q[2], 3)
         .otherwise(4)
         .cast("int")
     )

@@ -11,7 +11,8 @@ with the table's key.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,6 +92,68 @@ def _with_group_size(rows: DataFrame, source: DataFrame, groups: Sequence[str])
     return rows.join(broadcast_bounded(sizes, MAX_BUCKET_ROWS), list(groups))
 
 
+def order_statistics(
+    rows: DataFrame, value: str, places: Callable[[Column], Sequence[Column]], groups: Sequence[str] = ()
+) -> DataFrame:
+    """Values at given places of the ascending order of all non-NULL values, repeats included.
+
+    ``places`` turns a group's number of values into 1-based places. Rows are first counted per distinct
+    value, and only those counts are put in order, over many tasks. Returns one row per group with its
+    number of values ``n`` and the map ``at`` from place to value; a group without values has no row.
+    """
+    counts = materialize(rows.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value)).agg(F.count(F.lit(1)).alias("_c")))
+    sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("n"))
+    run = running_totals(counts, [F.col(value).asc()], groups, sums={"_upto": F.col("_c")})
+    if groups:
+        run = run.join(broadcast_bounded(sizes, MAX_BUCKET_ROWS), list(groups))
+    else:
+        run = run.withColumn("n", sizes.select("n").scalar())
+    wanted = F.array_distinct(F.array(*[p.cast("long") for p in places(F.col("n"))]))
+    held = F.filter(wanted, lambda p: (p > F.col("_upto") - F.col("_c")) & (p <= F.col("_upto")))
+    found = run.select(*groups, "n", F.explode(held).alias("_place"), F.col(value).alias("_value"))
+    return found.groupBy(*groups, "n").agg(F.map_from_entries(F.collect_list(F.struct("_place", "_value"))).alias("at"))
+
+
+def percentiles(rows: DataFrame, value: str, shares: Sequence[float]) -> list[float | None]:
+    """Exact percentiles with linear interpolation, None for each if there are no values."""
+    low = lambda n, share: F.floor((n - 1) * F.lit(share)) + 1
+    high = lambda n, share: F.ceil((n - 1) * F.lit(share)) + 1
+    found = order_statistics(rows, value, lambda n: [place(n, s) for s in shares for place in (low, high)]).first()
+    if found is None:
+        return [None] * len(shares)
+    out = []
+    for share in shares:
+        place = (found["n"] - 1) * share
+        below, above = (found["at"][f(place) + 1] for f in (math.floor, math.ceil))
+        out.append(below if below == above else below + (above - below) * (place - math.floor(place)))
+    return out
+
+
+def quantile_bins(rows: DataFrame, key: str, features: Sequence[str], k: int = 5) -> DataFrame:
+    """Every row's bin for each feature, cut at the feature's exact quantiles; NULLs are in bin -1.
+
+    The i-th of ``k - 1`` inner edges lies where ``i / k`` of the values end: midway between two values if that
+    is a whole number of them. Equal edges count once, and edges equal to the smallest or largest
+    value cut nothing. A value's bin is the number of edges at or below it, so equal values share a bin.
+
+    Returns key, feature, value, bin and the smallest and largest value in the bin.
+    """
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])
+    tall = rows.select(key, F.inline(pairs))
+    ends = lambda n, i: (F.ceil(n * i / k), F.floor(n * i / k) + 1)
+    stats = order_statistics(tall, "value", lambda n: [F.lit(1), n, *(p for i in range(1, k) for p in ends(n, i))], ("feature",))
+    value_at = lambda place: F.element_at("at", place.cast("long"))
+    middles = [(value_at(a) + value_at(b)) / 2 for a, b in (ends(F.col("n"), i) for i in range(1, k))]
+    edges = F.array_distinct(F.array(*middles)) if middles else F.array().cast("array<double>")
+    inner = F.filter(edges, lambda e: (e != value_at(F.lit(1))) & (e != value_at(F.col("n"))))
+    cuts = stats.select("feature", inner.alias("_edges"))  # one row per feature
+    above = F.size(F.filter("_edges", lambda e: e <= F.col("value")))
+    binned = tall.join(F.broadcast(cuts), "feature", "left").withColumn("bin", F.when(F.col("value").isNull(), -1).otherwise(above))
+    ranges = binned.groupBy("feature", "bin").agg(F.min("value").alias("bin_min"), F.max("value").alias("bin_max"))
+    # At most k + 1 rows per feature.
+    return binned.join(F.broadcast(ranges), ["feature", "bin"]).select(key, "feature", "value", "bin", "bin_min", "bin_max")
+
+
 def qini_points(
     rows: DataFrame,
     score: Column,

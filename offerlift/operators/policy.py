@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from offerlift import defaults as D
 from offerlift.functions.columns import band_label, ratio
-from offerlift.operators.ordering import global_rank, qini_points, rank_bands, running_totals
-from offerlift.session import broadcast_bounded, materialize
+from offerlift.operators.ordering import global_rank, qini_points, rank_bands
+from offerlift.session import broadcast_bounded, stored
 
 Y = f"y_net_h{D.TARGET_HORIZON}"
 
+# Customers whose choices are put in order together when an offer fills among them.
+ALLOCATION_BUCKET = 100_000
+
 OFFER_TERMS = ("offer_id", "offer_type", "min_value", "discount_value", "duration")
 
 
@@ -178,6 +181,26 @@ def top_offers(policy: DataFrame, offers: DataFrame, k: int = 5) -> DataFrame:
 # ----------------------------------------------------------------------------------------------
 
 
+def _first_fills(choices: DataFrame) -> dict[float, tuple[str, int]]:
+    """For each cap share, the open offer that fills first and the position of its last taker.
+
+    ``choices`` has one row per cap share and customer who takes something. Takers are counted per bucket of
+    positions first; only the bucket in which an offer fills is then put in order.
+    """
+    groups = ["cap_share", "offer_id"]
+    counts = choices.where("open").groupBy(*groups, "cap", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.partitionBy(*groups).orderBy("bucket"))
+    filling = (
+        counts.withColumn("upto", upto)
+        .where((F.col("upto") >= F.col("cap")) & (F.col("upto") - F.col("n") < F.col("cap")))
+        .select(*groups, "bucket", (F.col("cap") - F.col("upto") + F.col("n")).alias("needed"))
+    )
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy("pos"))
+    last = choices.join(filling, [*groups, "bucket"]).withColumn("place", place).where(F.col("place") == F.col("needed"))
+    first = last.groupBy("cap_share").agg(F.min(F.struct("pos", "offer_id")).alias("fill"))
+    return {row["cap_share"]: (row["fill"]["offer_id"], row["fill"]["pos"]) for row in first.collect()}
+
+
 def capped_allocation(
     scores: DataFrame,
     profiles: DataFrame,
@@ -190,65 +213,37 @@ def capped_allocation(
     take, among offers with a positive score and fewer than ``ceil(share * customers)`` takers
     so far, the one with the largest score (ties to the smallest offer_id).
 
-    Distributed form: choices only change when an offer fills. In each round every customer
-    not yet settled picks their best open offer; running counts per offer along the customer
-    order find the first position where some offer takes its last slot. Everyone up to that
-    position is settled, that offer closes, and the next round starts. Without a fill, all
-    are settled. With caps as a grouping key every share runs in the same rounds; there are
-    at most offers + 1 rounds, each a few shuffles over the score table, with a checkpoint
-    between rounds. Returns (cap_share, account_id, offer_id, cate), NULL offer for none.
+    What a customer takes depends only on which offers filled before their position. So the state is
+    one position for each full offer. A round lets all customers choose under the present state and finds
+    the first offer to fill next; choices up to there are final. There is one round for each offer that
+    fills, whatever the number of customers, and all shares run in the same rounds.
+    Returns (cap_share, account_id, offer_id, cate), NULL offer for none.
     """
     spark = scores.sparkSession
     n_customers = profiles.count()
-    cap_list = [(float(s), int(math.ceil(float(s) * n_customers))) for s in cap_shares]
-    caps = spark.createDataFrame(cap_list, "cap_share double, cap long")
-    cap_array = F.array(
-        *[F.struct(F.lit(s).alias("cap_share"), F.lit(c).cast("long").alias("cap")) for s, c in cap_list]
-    )
-    best_any = scores.groupBy("account_id").agg(F.max(score_col).alias("_best"))
-    order_base = profiles.select("account_id").join(best_any, "account_id", "left")
-    ranked = global_rank(order_base, [F.col("_best").desc_nulls_last(), F.col("account_id").asc()], rank_col="pos")
-    positive = scores.filter(F.col(score_col) > 0).select("account_id", "offer_id", F.col(score_col).alias("s"))
-    cand = materialize(
-        positive.join(ranked.select("account_id", "pos"), "account_id")
-        .select("*", F.explode(cap_array).alias("_c"))
-        .select("account_id", "offer_id", "s", "pos", "_c.cap_share", "_c.cap")
-        .filter(F.col("cap") > 0)
-    )
-    # state: settled choices and the offers already full, per cap share.
-    settled = spark.createDataFrame([], "cap_share double, account_id string, pos long, offer_id string, s double")
-    closed = spark.createDataFrame([], "cap_share double, offer_id string")
-    frontier = caps.select("cap_share", "cap", F.lit(0).cast("long").alias("done_pos"))
-    n_offers = scores.select("offer_id").distinct().count()
-    for _ in range(n_offers + 1):
-        open_cand = cand.join(frontier, ["cap_share", "cap"]).filter(F.col("pos") > F.col("done_pos")).join(
-            closed, ["cap_share", "offer_id"], "left_anti"
-        )
-        picks = open_cand.groupBy("cap_share", "cap", "account_id", "pos").agg(
-            F.min_by(F.struct("offer_id", "s"), F.struct((-F.col("s")).alias("k"), F.col("offer_id"))).alias("p")
-        ).select("cap_share", "cap", "account_id", "pos", F.col("p.offer_id").alias("offer_id"), F.col("p.s").alias("s"))
-        taken = settled.groupBy("cap_share", "offer_id").agg(F.count(F.lit(1)).alias("_taken"))
-        counted = running_totals(
-            picks, [F.col("pos").asc()], groups=("cap_share", "offer_id"), sums={"_k": F.lit(1)}, rank_col="_r"
-        ).join(taken, ["cap_share", "offer_id"], "left")
-        fills = counted.filter(F.coalesce(F.col("_taken"), F.lit(0)) + F.col("_k") == F.col("cap"))
-        first_fill = fills.groupBy("cap_share").agg(F.min_by(F.struct("pos", "offer_id"), F.col("pos")).alias("f"))
-        step = picks.join(first_fill, "cap_share", "left")
-        limit = F.coalesce(F.col("f.pos"), F.lit(2**62))
-        newly = step.filter(F.col("pos") <= limit).select("cap_share", "account_id", "pos", "offer_id", "s")
-        settled = materialize(settled.unionByName(newly))
-        newly_closed = first_fill.select("cap_share", F.col("f.offer_id").alias("offer_id"))
-        closed = materialize(closed.unionByName(newly_closed))
-        done = first_fill.select("cap_share", F.col("f.pos").alias("fill_pos"))
-        frontier = materialize(
-            frontier.join(done, "cap_share", "left").select(
-                "cap_share", "cap", F.coalesce(F.col("fill_pos"), F.lit(2**62)).alias("done_pos")
-            )
-        )
-        if frontier.filter(F.col("done_pos") < F.lit(2**62)).limit(1).count() == 0:
-            break
-    everyone = profiles.select("account_id", F.explode(cap_array).alias("_c")).select("_c.cap_share", "account_id")
-    return everyone.join(settled.select("cap_share", "account_id", "offer_id", F.col("s").alias("cate")), ["cap_share", "account_id"], "left")
+    caps = {float(s): math.ceil(float(s) * n_customers) for s in cap_shares}
+    # A customer's options, best first; those without any never take a place.
+    positive = scores.where(F.col(score_col) > 0)
+    options = positive.groupBy("account_id").agg(F.sort_array(F.collect_list(F.struct((-F.col(score_col)).alias("k"), "offer_id"))).alias("options"))
+    order = [F.col("options")[0]["k"].asc(), F.col("account_id").asc()]
+    ranked = stored(global_rank(options, order, rank_col="pos").withColumn("bucket", F.floor(F.col("pos") / ALLOCATION_BUCKET)), "allocation-order")
+    filled: dict[float, dict[str, int]] = {share: {} for share in caps}
+
+    def choose() -> DataFrame:
+        rows = [(share, cap, filled[share]) for share, cap in caps.items() if cap > 0]
+        state = spark.createDataFrame(rows, "cap_share double, cap long, filled map<string, long>")
+        at = lambda offer: F.element_at("filled", offer)
+        free = F.get(F.filter("options", lambda o: F.coalesce(F.col("pos") <= at(o["offer_id"]), F.lit(True))), F.lit(0))
+        asked = ranked.withColumn("cap_share", F.explode(F.array(*[F.lit(share) for share in caps])))
+        taken = asked.join(F.broadcast(state), "cap_share").withColumn("taken", free).where("taken IS NOT NULL")  # a row per share
+        offer = F.col("taken.offer_id")
+        return taken.select("cap_share", "cap", "account_id", "pos", "bucket", offer.alias("offer_id"), (-F.col("taken.k")).alias("cate"), at(offer).isNull().alias("open"))
+
+    while fills := _first_fills(choose()):
+        for share, (offer_id, pos) in fills.items():
+            filled[share][offer_id] = pos
+    everyone = profiles.select("account_id", F.explode(F.array(*[F.lit(share) for share in caps])).alias("cap_share"))
+    return everyone.join(choose().select("cap_share", "account_id", "offer_id", "cate"), ["cap_share", "account_id"], "left")
 
 
 def cap_sensitivity(allocation: DataFrame) -> DataFrame:

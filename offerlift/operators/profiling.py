@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from offerlift import defaults as D
 from offerlift.functions.columns import band_label, ratio
-from offerlift.operators.ordering import rank_bands
+from offerlift.operators.ordering import percentiles, rank_bands
 
 QUANTILE_PS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
@@ -410,18 +410,11 @@ def spend_quintile_profile(summary: DataFrame, k: int = 5) -> DataFrame:
 def amount_distribution(flat: DataFrame, bins: int = 40, trim_p: float = 0.99) -> DataFrame:
     """Histogram of purchase amounts below the exact ``trim_p`` percentile, plus untrimmed stats.
 
-    Each row repeats p99 and the untrimmed mean, median and maximum; these come from one
-    aggregate read as scalar subqueries. The exact percentile keeps one count per distinct
-    amount, and amounts are in cents, so its buffer stays bounded.
+    Each row repeats p99 and the untrimmed mean, median and maximum.
     """
     amounts = flat.filter((F.col("event") == D.TRANSACTION) & F.col("amount").isNotNull()).select("amount")
-    stats = amounts.agg(
-        F.percentile("amount", F.lit(trim_p)).alias("p99"),
-        F.avg("amount").alias("mean"),
-        F.percentile("amount", F.lit(0.5)).alias("median"),
-        F.max("amount").alias("max"),
-    )
-    p99 = stats.select("p99").scalar()
+    stats = amounts.agg(F.avg("amount").alias("mean"), F.max("amount").alias("max"))
+    p99, median = (F.lit(x).cast("double") for x in percentiles(amounts, "amount", (trim_p, 0.5)))
     trimmed = amounts.filter(F.col("amount") < p99)
     hist = age_histogram(trimmed, bins=bins, col="amount").filter(F.col("bin").isNotNull())
     return hist.select(
@@ -431,7 +424,7 @@ def amount_distribution(flat: DataFrame, bins: int = 40, trim_p: float = 0.99) -
         "n",
         p99.alias("p99"),
         stats.select("mean").scalar().alias("mean"),
-        stats.select("median").scalar().alias("median"),
+        median.alias("median"),
         stats.select("max").scalar().alias("max"),
     )
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlift.operators import campaign as C
 from offerlift.operators import panel as P
-from offerlift.plans.context import Campaign, output_root
-from offerlift.sources.store import save_parquet
+from offerlift.plans.context import Campaign
 
 
 def channel_presence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def funnel_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per event kind and data problem; rows with an unknown offer or kind are quarantined."""
     c = Campaign.of(spark, data_dir)
-    save_parquet(C.quarantine_rows(c.raw_events, c.offers), f"{output_root(spark)}/events_quarantine")
+    c.save(C.quarantine_rows(c.raw_events, c.offers), "events_quarantine")
     return C.event_validation(c.raw_events, c.offers)
 
 

@@ -7,7 +7,7 @@ again for as long as the folder's files stay the same.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from functools import cached_property
 
 from pyspark.ml.regression import RandomForestRegressionModel
@@ -19,6 +19,7 @@ from offerlift.operators.features import split_label, with_model_features
 from offerlift.operators.prepare import clean_profiles, encode_channels, flatten_payload
 from offerlift.session import files_state, materialize
 from offerlift.sources.readers import read_events, read_offers, read_profiles
+from offerlift.sources.store import mark_complete, new_version, save_parquet
 
 OFFERS_TABLE = "offer_catalog"
 PROFILES_TABLE = "profiles"
@@ -54,6 +55,22 @@ class Campaign:
             found.state = state
         return found
 
+    # outputs ------------------------------------------------------------------------------
+    @cached_property
+    def label(self) -> str:
+        """Short name of the data folder, different for folders of the same name elsewhere."""
+        folder = self.data_dir.rstrip("/")
+        name = "".join(x if x.isalnum() else "_" for x in folder.rsplit("/", 1)[-1])
+        return f"{name}_{hashlib.sha256(folder.encode()).hexdigest()[:8]}"
+
+    def output(self, name: str) -> str:
+        """Where jobs on this data folder keep the versions of their table ``name``."""
+        return f"{output_root(self.spark)}/{self.label}/{name}"
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as the newest version of the table ``name`` and return it as written."""
+        return self.spark.read.parquet(save_parquet(df, self.output(name)))
+
     # raw inputs ---------------------------------------------------------------------------
     @cached_property
     def raw_offers(self) -> DataFrame:
@@ -119,16 +136,18 @@ class Campaign:
     def features(self) -> DataFrame:
         return with_model_features(self.panel)
 
-    def _models_path(self, name: str) -> str:
-        return f"{output_root(self.spark)}/models/{name}-{uuid.uuid4().hex[:12]}"
+    def save_models(self, models: dict[str, RandomForestRegressionModel], name: str) -> None:
+        """Keep fitted models as the newest version of ``models/<name>``, each under its own name."""
+        version = new_version(self.output(f"models/{name}"))
+        for part, model in models.items():
+            model.save(f"{version}/{part}")
+        mark_complete(self.spark, version)
 
     @cached_property
     def uplift_models(self) -> dict[str, RandomForestRegressionModel]:
         """Models of net spend without and with each type of offer, saved under the warehouse."""
         models = M.fit_uplift(self.features.where(split_label() == "train"))
-        path = self._models_path("uplift")
-        for name, model in models.items():
-            model.save(f"{path}/{name}")
+        self.save_models(models, "uplift")
         return models
 
     @cached_property
@@ -136,7 +155,6 @@ class Campaign:
         """Model of redemptions after a view, saved with the sizes and base rates of its samples."""
         rows = M.response_rows(self.features).withColumn("split", split_label())
         model = M.fit_forest(rows.where("split = 'train'"), M.ALL_FEATURES, "y_response")
-        path = self._models_path("response")
-        model.save(f"{path}/model")
-        M.sample_sizes(rows).write.parquet(f"{path}/samples")
+        self.save_models({"response": model}, "response")
+        self.save(M.sample_sizes(rows), "response_samples")
         return model

@@ -1,8 +1,8 @@
 """Jobs that ingest the raw inputs and build the customer-by-wave panel.
 
 Each job takes a Spark session and the folder holding ``offer_catalog``, ``profiles`` and
-``customer_events`` and returns one table. Jobs that write a table replace any earlier copy
-and return the table as written.
+``customer_events`` and returns one table. Jobs that write a table put a new version in
+force, under the data folder's own name in the warehouse, and return the table as written.
 """
 
 from __future__ import annotations
@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from offerlift import defaults as D
 from offerlift.operators import features as X
 from offerlift.operators import panel as P
-from offerlift.plans.context import Campaign, output_root
-from offerlift.sources.store import load_parquet, save_parquet
+from offerlift.plans.context import Campaign
+from offerlift.sources.store import load_table, save_table
 
 
-def _write_and_load(spark: SparkSession, df: DataFrame, name: str, partition_by=()) -> DataFrame:
-    path = f"{output_root(spark)}/{name}"
-    save_parquet(df, path, partition_by)
-    return load_parquet(spark, path)
+def _save_panel(c: Campaign) -> DataFrame:
+    """The panel as the catalog table ``modeling_panel_<data folder>``, where other programs find it."""
+    name = f"modeling_panel_{c.label}"
+    save_table(c.panel, name, c.output("panel"))
+    return load_table(c.spark, name)
 
 
 # ----------------------------------------------------------------------------------------------
@@ -33,7 +34,7 @@ def ingest_offer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Campaign.of(spark, data_dir)
     cols = ["offer_id", "offer_type", "min_value", "discount_value", "duration",
             "ch_web", "ch_email", "ch_mobile", "ch_social", "n_channels"]
-    return _write_and_load(spark, c.offers.select(*cols), "offers_clean").select(*cols)
+    return c.save(c.offers.select(*cols), "offers_clean").select(*cols)
 
 
 def ingest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def ingest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Campaign.of(spark, data_dir)
     cols = ["account_id", "gender", "age", "credit_card_limit", "incomplete_profile",
             "registered_on", "account_age_days"]
-    return _write_and_load(spark, c.profiles.select(*cols), "profiles_clean").select(*cols)
+    return c.save(c.profiles.select(*cols), "profiles_clean").select(*cols)
 
 
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     c = Campaign.of(spark, data_dir)
     cols = ["account_id", "event", "offer_id", "amount", "reward", "t"]
-    return _write_and_load(spark, c.events, "events_flat").select(*cols)
+    return c.save(c.events, "events_flat").select(*cols)
 
 
 def wave_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +120,7 @@ def pre_wave_offer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response and net-spend targets per customer and wave; writes the whole panel table."""
     c = Campaign.of(spark, data_dir)
-    stored = _write_and_load(spark, c.panel, "panel")
-    return stored.select(
+    return _save_panel(c).select(
         "account_id", "wave", "W", "offer_type", "reward_paid", "y_response", "y_net_window", "y_net_h7"
     )
 
@@ -128,8 +128,8 @@ def panel_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_modeling_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full panel from the raw inputs, written together with the cleaned catalogue."""
     c = Campaign.of(spark, data_dir)
-    save_parquet(c.offers, f"{output_root(spark)}/offers_clean")
-    return _write_and_load(spark, c.panel, "panel")
+    c.save(c.offers, "offers_clean")
+    return _save_panel(c)
 
 
 # ----------------------------------------------------------------------------------------------

@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerlift.operators import campaign as C
 from offerlift.operators import profiling as Pr
+from offerlift.operators.ordering import quantile_bins as exact_bins
 from offerlift.plans.context import Campaign
 from offerlift.session import materialize
 
@@ -132,3 +134,10 @@ def segment_profile(
     summary = C.customer_summary(c.profiles, c.events, c.attribution)
     table = materialize(summary.join(c.profiles.drop("gender", "incomplete_profile"), "account_id"))
     return reduce(DataFrame.unionByName, [Pr.segment_profile(table, column) for column in columns])
+
+
+def quantile_bins(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Exact quantile bin of every customer's age, credit limit and account age in years."""
+    years = F.round(F.col("account_age_days") / 365.25, 2).alias("account_age_years")
+    profiles = Campaign.of(spark, data_dir).profiles.select("account_id", "age", "credit_card_limit", years)
+    return exact_bins(profiles, "account_id", ("age", "credit_card_limit", "account_age_years"), k)

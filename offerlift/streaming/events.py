@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from offerlift import defaults as D
 from offerlift.operators.prepare import flatten_payload
 from offerlift.sources.schemas import EVENTS_SCHEMA
+from offerlift.sources.store import complete_versions
 
 
 def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
@@ -95,17 +96,5 @@ def running_spend_stream(events: DataFrame, out_path: str, checkpoint: str, avai
 
 def latest_version(spark: SparkSession, out_path: str, before: int | None = None) -> DataFrame | None:
     """The newest version of a versioned upsert table (below ``before`` if given), or None."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(out_path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    versions = []
-    for status in fs.listStatus(jvm_path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name[2:]))
-    versions = [v for v in versions if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{out_path}/v={max(versions)}")
+    versions = [v for v in complete_versions(spark, out_path) if before is None or v < before]
+    return spark.read.parquet(f"{out_path}/v={versions[-1]}") if versions else None

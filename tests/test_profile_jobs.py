@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from offerlift.operators import campaign as C
 from offerlift.operators import profiling as Pr
+from offerlift.operators.ordering import percentiles, quantile_bins
 from offerlift.plans import campaign_jobs, oracles, panel_jobs
 from offerlift.plans import profile_jobs as J
 from offerlift.plans.context import Campaign
@@ -30,6 +31,7 @@ EXACT = {
     "limit_box_stats": J.limit_box_stats,
     "amount_distribution": J.amount_distribution,
     "age_density_by_gender": J.age_density_by_gender,
+    "quantile_bins": J.quantile_bins,
 }
 
 
@@ -202,3 +204,21 @@ def test_spend_quintile_profile_matches_pandas(spark, data_dir):
         assert math.isclose(row.mean_blind, part.n_blind.mean(), rel_tol=1e-9, abs_tol=1e-12)
         assert math.isclose(row.corr_completed, cc, abs_tol=1e-9)
         assert math.isclose(row.corr_blind, cb, abs_tol=1e-9)
+
+
+def test_quantile_bins_with_ties_and_missing_values(spark):
+    # Ten values, four of them equal: the edges at 2, 4, 6 and 8 of 10 are 1.5, 3, 3 and 6.5.
+    values = [1.0, 1.0, 2.0, 3.0, 3.0, 3.0, 3.0, 6.0, 7.0, 8.0]
+    rows = [(str(i), v, None) for i, v in enumerate(values)] + [("x", None, None)]
+    df = spark.createDataFrame(rows, "account_id string, a double, b double")
+    found = quantile_bins(df, "account_id", ("a", "b")).collect()
+    bins = {r.account_id: (r.bin, r.bin_min, r.bin_max) for r in found if r.feature == "a"}
+    assert [bins[str(i)][0] for i in range(10)] == [0, 0, 1, 2, 2, 2, 2, 2, 3, 3]
+    assert bins["3"] == (2, 3.0, 6.0) and bins["x"] == (-1, None, None)
+    assert {(r.bin, r.bin_min) for r in found if r.feature == "b"} == {(-1, None)}
+
+
+def test_percentiles_interpolate(spark):
+    df = spark.createDataFrame([(float(x),) for x in (4, 1, 3, 2)] + [(None,)], "v double")
+    assert percentiles(df, "v", (0.0, 0.5, 0.9, 1.0)) == pytest.approx([1.0, 2.5, 3.7, 4.0])
+    assert percentiles(df.where("v IS NULL"), "v", (0.5,)) == [None]
