@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlift import defaults as D
+from offerlift.operators import panel as P
 
 CUSTOMER_FEATURES = (
     "age_f",
@@ -53,13 +54,15 @@ def train_median_age(panel: DataFrame, train_waves: Sequence[float] = D.TRAIN_WA
     return train.select(F.percentile(F.col("age"), F.lit(0.5))).scalar()
 
 
-def with_model_features(panel: DataFrame, train_waves: Sequence[float] = D.TRAIN_WAVES) -> DataFrame:
+def with_model_features(
+    panel: DataFrame, train_waves: Sequence[float] = D.TRAIN_WAVES, median_age: Column | None = None
+) -> DataFrame:
     """Panel rows with the filled feature columns added.
 
-    Age gaps take the training median, limit 0, recency 30 days and the history rates -1.
-    Offer features stay NULL on rows without a send.
+    Age gaps take ``median_age``, by default that of the training rows, limit 0, recency 30 days and the
+    history rates -1. Offer features stay NULL on rows without a send.
     """
-    median_age = train_median_age(panel, train_waves)
+    median_age = train_median_age(panel, train_waves) if median_age is None else median_age
     return panel.select(
         "*",
         F.coalesce(F.col("age"), median_age).alias("age_f"),
@@ -86,3 +89,39 @@ def customer_snapshot(features: DataFrame, waves: Sequence[float], train_waves:
     Every customer has a row at every wave, so this is a filter, not a per-customer sort.
     """
     return features.filter(F.col("wave") == F.lit(first_test_wave(waves, train_waves)))
+
+
+def customers_at(profiles: DataFrame, sends: DataFrame, flat: DataFrame, times: Sequence[float]) -> DataFrame:
+    """Every customer at every time: the profile, what happened before that time, and offers still live.
+
+    The times need not be waves, and what is sent at them does not matter, so customers can be described on
+    any day. :func:`with_model_features` turns the rows into model inputs.
+    """
+    times = sorted({float(t) for t in times})
+    columns = ["account_id", "age", "gender", "credit_card_limit", "incomplete_profile", "account_age_days"]
+    grid = P.wave_grid(profiles.select(*columns), times)
+    joined = grid.join(P.pre_wave_history(flat, times), ["account_id", "wave"], "left").join(
+        P.active_offers(sends, times), ["account_id", "wave"], "left"
+    )
+    live = F.coalesce("n_active_offers", F.lit(0)).cast("long").alias("n_active_offers")
+    return P.with_history_rates(joined.select("wave", *columns, *P.history_columns(), (F.col("wave") > 0).cast("int").alias("has_history"), live))
+
+
+def trial_rows(customers: DataFrame, sends: DataFrame, attribution: DataFrame, purchases: DataFrame, horizon: int = D.TARGET_HORIZON) -> DataFrame:
+    """One row per send to a customer and per clean control, with features and net spend after it.
+
+    ``customers`` has one row per customer and wave with all customer features. Unlike the panel, a customer who gets
+    several offers in one wave has a row for each. ``W`` and ``control_clean`` tell the rows apart; ``first_view``
+    and ``first_comp`` say when the send was answered, and ``spend`` is what was bought within ``horizon`` days.
+    """
+    waves = [r["wave"] for r in customers.select("wave").distinct().collect()]
+    spent = P.horizon_sums(purchases, sorted(waves), [float(horizon)]).select("account_id", "wave", F.col("spend_0").alias("spend"))
+    known = customers.join(spent, ["account_id", "wave"], "left").withColumn("spend", F.coalesce("spend", F.lit(0.0)))
+    terms = sends.select("account_id", F.col("t_recv").alias("wave"), "offer_id", "offer_type", *OFFER_FEATURES)
+    answers = attribution.select("account_id", "wave", "offer_id", "first_view", "first_comp", "view_before_comp", "reward_paid")
+    treated = known.join(terms, ["account_id", "wave"]).join(answers, ["account_id", "wave", "offer_id"])
+    controls = known.where("n_active_offers = 0").join(terms.select("account_id", "wave").distinct(), ["account_id", "wave"], "left_anti")
+    both = treated.withColumns({"W": F.lit(1), "control_clean": F.lit(0)}).unionByName(
+        controls.withColumns({"W": F.lit(0), "control_clean": F.lit(1), "reward_paid": F.lit(0.0)}), allowMissingColumns=True
+    )
+    return both.withColumn(f"y_net_h{horizon}", F.col("spend") - F.col("reward_paid"))

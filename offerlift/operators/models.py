@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from offerlift import defaults as D
 from offerlift.functions.columns import ratio
 from offerlift.operators.features import CUSTOMER_FEATURES, OFFER_FEATURES
-from offerlift.operators.ordering import qini_points, running_totals
+from offerlift.operators.ordering import qini_points, rank_bands, running_totals
 from offerlift.operators.policy import Y, best_offer_policy, catalogue_array, uplift_by_band
+from offerlift.session import stored
 
 ALL_FEATURES = (*CUSTOMER_FEATURES, *OFFER_FEATURES)
 RESPONSE_TYPES = ("bogo", "discount")
@@ -48,17 +49,18 @@ def predict(rows: DataFrame, model: RandomForestRegressionModel | None, features
 # ----------------------------------------------------------------------------------------------
 
 
-def fit_uplift(train: DataFrame, y: str = Y) -> dict[str, RandomForestRegressionModel]:
+def fit_uplift(train: DataFrame, y: str = Y, settings: dict = D.FOREST) -> dict[str, RandomForestRegressionModel]:
     """One model of net spend without an offer, under ``control``, and one per offer type sent.
 
-    The control model learns from clean controls and customer features. A type's model learns from all rows
-    sent that type, overlapped or not, and sees the offer's terms as well.
+    The control model learns from clean controls and customer features; without such rows there is none. A
+    type's model learns from all rows sent that type, overlapped or not, and sees the offer's terms as well.
     """
-    models = {"control": fit_forest(train.where("control_clean = 1"), CUSTOMER_FEATURES, y)}
+    controls = train.where("control_clean = 1")
+    models = {"control": fit_forest(controls, CUSTOMER_FEATURES, y, settings)} if controls.limit(1).count() else {}
     sent = train.where("W = 1")
     for row in sent.select("offer_type").where("offer_type IS NOT NULL").distinct().collect():
         of_type = sent.where(F.col("offer_type") == row["offer_type"])
-        models[f"sent_{row['offer_type']}"] = fit_forest(of_type, ALL_FEATURES, y)
+        models[f"sent_{row['offer_type']}"] = fit_forest(of_type, ALL_FEATURES, y, settings)
     return models
 
 
@@ -71,7 +73,7 @@ def uplift_scores(snapshot: DataFrame, offers: DataFrame, models: dict[str, Rand
 
     Offers of a type that was never sent in training have no model, so their score is NULL.
     """
-    customers = predict(snapshot.select("account_id", *CUSTOMER_FEATURES), models["control"], CUSTOMER_FEATURES, "base")
+    customers = predict(snapshot.select("account_id", *CUSTOMER_FEATURES), models.get("control"), CUSTOMER_FEATURES, "base")
     types = offer_types(models)
     known = F.coalesce(F.col("offer_type").isin(*types), F.lit(False))
     parts = [(offers.where(F.col("offer_type") == t), models[f"sent_{t}"]) for t in types] + [(offers.where(~known), None)]
@@ -89,7 +91,7 @@ def qini_by_type(rows: DataFrame, offers: DataFrame, models: dict[str, RandomFor
 
     Treated rows are scored with the terms of their own offer, clean controls with the mean terms of the type.
     """
-    base = predict(rows, models["control"], CUSTOMER_FEATURES, "base")
+    base = predict(rows, models.get("control"), CUSTOMER_FEATURES, "base")
     scored = None
     for offer_type in offer_types(models):
         means = offers.where(F.col("offer_type") == offer_type).agg(*[F.avg(f).alias(f) for f in OFFER_FEATURES])
@@ -178,3 +180,46 @@ def top_features(model: RandomForestRegressionModel, features: Sequence[str] = A
 def sample_sizes(rows: DataFrame) -> DataFrame:
     """Rows and response rate of the training and the test waves."""
     return rows.groupBy("split").agg(F.count(F.lit(1)).alias("n"), ratio(F.sum("y_response"), F.count("y_response")).alias("base_rate"))
+
+
+# ----------------------------------------------------------------------------------------------
+# Backtest
+# ----------------------------------------------------------------------------------------------
+
+
+def known_before(trials: DataFrame, wave: float, horizon: int = D.TARGET_HORIZON) -> DataFrame:
+    """Trials whose outcome was complete before ``wave``, with redemptions from then on taken out again."""
+    past = trials.where(F.col("wave") + horizon < wave)
+    redeemed = F.coalesce(F.col("first_comp") < wave, F.lit(False))
+    paid = F.when(redeemed, F.col("reward_paid")).otherwise(0.0)
+    answered = F.when(redeemed, F.col("view_before_comp")).when(F.col("W") == 1, 0)
+    return past.withColumns({"reward_paid": paid, "view_before_comp": answered, Y: F.col("spend") - paid})
+
+
+def backtest_wave(trials: DataFrame, customers: DataFrame, offers: DataFrame, wave: float, settings: dict = D.FOREST) -> tuple | None:
+    """How models fitted on what was known before ``wave`` predict it; None if no earlier wave was complete.
+
+    Returns wave, training rows, sends and controls at the wave, observed rate, mean prediction and area
+    under the ROC curve of responses, and net spend that sending caused in the first and last of five
+    bands by the customer's best uplift score. What cannot be told is None.
+    """
+    past = stored(known_before(trials, wave), "known-before")
+    n_train = past.count()
+    if not n_train:
+        return None
+    present = trials.where(F.col("wave") == wave)
+    arms = present.agg(F.count_if(F.col("W") == 1), F.count_if(F.col("W") == 0)).first()
+
+    asked, answered = (rows.where(F.col("offer_type").isin(*RESPONSE_TYPES)) for rows in (present, past))
+    response = fit_forest(answered, ALL_FEATURES, "view_before_comp", settings) if answered.limit(1).count() else None
+    predicted = stored(predict(asked, response, ALL_FEATURES, "p").select("view_before_comp", "p"), "predicted")
+    rates = predicted.agg(F.avg("view_before_comp"), F.avg("p")).first()
+    auc = ranking_metrics(predicted, "view_before_comp").first()["roc_auc"] if response else None
+
+    scores = uplift_scores(customers.where(F.col("wave") == wave), offers, fit_uplift(past, settings=settings))
+    best = scores.groupBy("account_id").agg(F.max("cate").alias("best"))
+    scored = present.select("account_id", "offer_id", "W", Y).join(best.where("best IS NOT NULL"), "account_id")
+    banded = rank_bands(scored, [F.col("best").desc(), F.col("account_id").asc(), F.col("offer_id").asc()])
+    gap = F.avg(F.when(F.col("W") == 1, F.col(Y))) - F.avg(F.when(F.col("W") == 0, F.col(Y)))
+    bands = {row["band"]: row["gap"] for row in banded.groupBy("band").agg(gap.alias("gap")).collect()}
+    return (wave, n_train, *arms, *rates, auc, bands.get(1), bands.get(5))

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlift import defaults as D
-from offerlift.functions.columns import band_label, ratio
-from offerlift.operators.ordering import global_rank, qini_points, rank_bands
-from offerlift.session import broadcast_bounded, stored
+from offerlift.functions.columns import band_label, hash_uniform, ratio
+from offerlift.operators.ordering import global_rank, qini_points, rank_bands, running_totals
+from offerlift.session import broadcast_bounded, materialize, stored
 
 Y = f"y_net_h{D.TARGET_HORIZON}"
 
@@ -272,6 +273,51 @@ def cap_sensitivity(allocation: DataFrame) -> DataFrame:
     )
 
 
+# ----------------------------------------------------------------------------------------------
+# Budget and send list
+# ----------------------------------------------------------------------------------------------
+
+
+def offer_costs(attribution: DataFrame, offers: DataFrame) -> DataFrame:
+    """Expected coupon cost of sending each offer: the mean paid over its sends, else its full discount."""
+    paid = attribution.groupBy("offer_id").agg(F.avg("reward_paid").alias("paid"))
+    return offers.join(paid, "offer_id", "left").select("offer_id", F.round(F.coalesce("paid", "discount_value"), 2).alias("cost"))
+
+
+def budget_allocation(policy: DataFrame, costs: DataFrame, budget: Decimal | float | None = None) -> DataFrame:
+    """Customers the policy sends to, in order of uplift per cost, and whether the budget reaches them.
+
+    Offers that cost nothing come first, by uplift. ``cum_cost`` is the cost up to and including the customer;
+    ``funded`` says whether it is within ``budget``, by default half of the whole cost. Costs are
+    summed as whole cents, so the sums are exact and a larger budget never drops anyone.
+    """
+    costs = broadcast_bounded(costs, D.MAX_CATALOGUE_ROWS)
+    sent = policy.where("send").select("account_id", F.col("best_offer_id").alias("offer_id"), F.col("best_cate").alias("cate")).join(costs, "offer_id")
+    free = F.col("cost") <= 0
+    value = F.when(free, F.col("cate")).otherwise(F.col("cate") / F.col("cost"))
+    order = [F.when(free, 0).otherwise(1).asc(), value.desc(), F.col("account_id").asc()]
+    ranked = materialize(running_totals(sent, order, sums={"cents": F.round(F.col("cost") * 100).cast("long")}))
+    if budget is None:
+        limit = (ranked.agg(F.max_by("cents", "rank")).first()[0] or 0) // 2
+    else:
+        limit = math.floor(Decimal(str(budget)) * 100)
+    return ranked.select(
+        "account_id", "offer_id", "cate", "cost", "rank", (F.col("cents") / 100).alias("cum_cost"), (F.col("cents") <= limit).alias("funded")
+    )
+
+
+def send_list(policy: DataFrame, campaign_day: int, holdout_share: float = 0.25, seed: int = D.BOOTSTRAP_SEED) -> DataFrame:
+    """The policy as a list for one campaign, with a random group that is sent nothing.
+
+    The group depends only on the customer's id and ``seed``, so a repeated run holds back the same customers.
+    """
+    held = hash_uniform(F.col("account_id"), F.lit(seed)) < holdout_share
+    listed = policy.withColumns({"campaign_day": F.lit(campaign_day).cast("long"), "arm": F.when(held, "holdout").otherwise("policy")})
+    return listed.select(
+        "account_id", "campaign_day", "arm", "best_offer_id", "best_type", "best_cate", (F.col("send") & ~held).alias("send")
+    )
+
+
 # ----------------------------------------------------------------------------------------------
 # Evaluation on test rows
 # ----------------------------------------------------------------------------------------------

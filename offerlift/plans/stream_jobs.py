@@ -8,25 +8,38 @@ returns the whole table.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlift.plans.context import EVENTS_TABLE, table_path
+from offerlift.plans.context import EVENTS_TABLE, Campaign, table_path
 from offerlift.session import checkpoint_root, files_state
+from offerlift.sources.store import load_parquet, newest, save_parquet
 from offerlift.streaming import events as S
 
 
 def _job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     """Where a job keeps its table and checkpoint.
 
-    A log kept as a folder grows and is known by its path. A single file is complete, so one that
-    was replaced is another log.
+    A log kept as a folder grows, and the job goes on with its new files. If files that were there at an earlier
+    run are gone, the log was replaced and the job starts afresh, with a new table. A single file is
+    complete, so one that was replaced is another log.
     """
     path = table_path(data_dir, EVENTS_TABLE)
     files = files_state(spark, path)
-    is_file = len(files) == 1 and files[0][0].endswith(f"/{EVENTS_TABLE}.parquet")
-    log = hashlib.sha256(repr(files if is_file else path).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/offerlift/streams/{job}-{log}"
+    root = f"{checkpoint_root(spark)}/offerlift/streams/{job}"
+    if len(files) == 1 and files[0][0].endswith(f"/{EVENTS_TABLE}.parquet"):
+        return f"{root}-{hashlib.sha256(repr(files).encode()).hexdigest()[:16]}"
+    root = f"{root}-{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+    names = {repr(f) for f in files}
+    start, known = uuid.uuid4().hex[:12], set()
+    if newest(spark, f"{root}/files"):
+        rows = load_parquet(spark, f"{root}/files").collect()  # a name for each file of the log
+        if {r["file"] for r in rows} <= names:
+            start, known = rows[0]["start"], {r["file"] for r in rows}
+    if names != known:
+        save_parquet(spark.createDataFrame([(start, f) for f in sorted(names)], "start string, file string"), f"{root}/files")
+    return f"{root}/{start}"
 
 
 def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +61,12 @@ def stream_customer_running_spend(spark: SparkSession, data_dir: str) -> DataFra
     root = _job_folder(spark, "customer_running_spend", data_dir)
     events = S.event_stream(spark, table_path(data_dir, EVENTS_TABLE))
     S.running_spend_stream(events, f"{root}/table", f"{root}/checkpoint")
-    return S.latest_version(spark, f"{root}/table")
+    return S.newest_rows(spark, f"{root}/table", ["account_id"])
+
+
+def stream_send_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First view and completion of every send within its validity window, from the event stream."""
+    root = _job_folder(spark, "send_attribution", data_dir)
+    S.offer_contacts_stream(S.event_stream(spark, table_path(data_dir, EVENTS_TABLE)), f"{root}/table", f"{root}/checkpoint")
+    contacts = S.newest_rows(spark, f"{root}/table", ["account_id", "offer_id"])
+    return S.attribute_contacts(contacts, Campaign.of(spark, data_dir).offers)

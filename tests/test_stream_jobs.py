@@ -5,10 +5,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from offerlift.plans import oracles
 from offerlift.plans import stream_jobs as J
 from offerlift.plans.context import EVENTS_TABLE, Campaign, table_path
 from offerlift.sources.schemas import EVENTS_SCHEMA
 from offerlift.streaming import events as S
+from tests.helpers import assert_same, duck_frame
 
 
 def same_rows(a, b):
@@ -71,7 +73,7 @@ def test_running_spend_upserts_across_batches(spark):
     stream = spark.readStream.schema(EVENTS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
     out = os.path.join(root, "table")
     S.running_spend_stream(stream, out, os.path.join(root, "checkpoint"))
-    got = {r.account_id: (r.n_transactions, r.total_spend, r.last_t) for r in S.latest_version(spark, out).collect()}
+    got = {r.account_id: (r.n_transactions, r.total_spend, r.last_t) for r in S.newest_rows(spark, out, ["account_id"]).collect()}
     assert got == {"a": (2, 6.5, 3.0), "b": (1, 2.0, 1.0), "c": (2, 8.0, 9.0)}
 
 
@@ -91,3 +93,31 @@ def test_jobs_go_on_where_they_stopped(spark, tmp_path):
     assert J.stream_daily_event_counts(spark, str(tmp_path)).first()["n"] == 3
     assert J.stream_customer_running_spend(spark, str(tmp_path)).first()["total_spend"] == 7.0
     assert J.stream_event_ingest(spark, str(tmp_path)).count() == 3
+
+
+def test_a_replaced_log_starts_a_new_table(spark, tmp_path):
+    # Made-up purchases; the second log takes the place of the first.
+    log = str(tmp_path / f"{EVENTS_TABLE}.parquet")
+    for count in (100, 40):
+        rows = [("a", "transaction", (None, None, 1.0, None), float(i)) for i in range(count)]
+        spark.createDataFrame(rows, EVENTS_SCHEMA).repartition(2).write.mode("overwrite").parquet(log)
+        assert J.stream_event_ingest(spark, str(tmp_path)).count() == count
+        assert J.stream_customer_running_spend(spark, str(tmp_path)).first()["n_transactions"] == count
+
+
+def test_send_attribution_stream_equals_batch(spark, data_dir):
+    assert_same(J.stream_send_attribution(spark, data_dir).toPandas(), duck_frame(data_dir, oracles.sql_text("stream_send_attribution")))
+
+
+def test_send_attribution_takes_events_in_any_order(spark, tmp_path):
+    # Made-up log of one offer valid for 5 days, sent on days 0 and 3; answers arrive before their sends.
+    offers = spark.createDataFrame([("o1", 5.0, 2.0)], "offer_id string, duration double, discount_value double")
+    seen = lambda kind, t: ("a", kind, ("o1", None, None, None), t)
+    redeemed = ("a", "offer completed", (None, "o1", None, 2.0), 4.0)
+    batches = [[redeemed, seen("offer viewed", 3.5)], [seen("offer received", 3.0)], [seen("offer viewed", 9.0), redeemed], [seen("offer received", 0.0)]]
+    source, out, progress = (str(tmp_path / name) for name in ("log", "table", "checkpoint"))
+    for rows in batches:  # each run goes on where the one before it stopped
+        spark.createDataFrame(rows, EVENTS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        S.offer_contacts_stream(S.event_stream(spark, source), out, progress)
+    found = S.attribute_contacts(S.newest_rows(spark, out, ["account_id", "offer_id"]), offers)
+    assert sorted(tuple(r)[2:] for r in found.collect()) == [(0.0, 3.5, 4.0, 1, 1, 1, 2.0), (3.0, 3.5, 4.0, 1, 1, 1, 2.0)]
