@@ -91,7 +91,7 @@ def customer_snapshot(features: DataFrame, waves: Sequence[float], train_waves:
     return features.filter(F.col("wave") == F.lit(first_test_wave(waves, train_waves)))
 
 
-def customers_at(profiles: DataFrame, sends: DataFrame, flat: DataFrame, times: Sequence[float]) -> DataFrame:
+def customers_at(profiles: DataFrame, sends: DataFrame, tx_points: DataFrame, contacts: DataFrame, times: Sequence[float]) -> DataFrame:
     """Every customer at every time: the profile, what happened before that time, and offers still live.
 
     The times need not be waves, and what is sent at them does not matter, so customers can be described on
@@ -100,7 +100,7 @@ def customers_at(profiles: DataFrame, sends: DataFrame, flat: DataFrame, times:
     times = sorted({float(t) for t in times})
     columns = ["account_id", "age", "gender", "credit_card_limit", "incomplete_profile", "account_age_days"]
     grid = P.wave_grid(profiles.select(*columns), times)
-    joined = grid.join(P.pre_wave_history(flat, times), ["account_id", "wave"], "left").join(
+    joined = grid.join(P.pre_wave_history(tx_points, contacts, times), ["account_id", "wave"], "left").join(
         P.active_offers(sends, times), ["account_id", "wave"], "left"
     )
     live = F.coalesce("n_active_offers", F.lit(0)).cast("long").alias("n_active_offers")

@@ -87,7 +87,7 @@ def clean_control_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def send_level_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome of every single send next to the mean of its wave's clean controls."""
     c = Campaign.of(spark, data_dir)
-    week = P.horizon_sums(P.transaction_points(c.events), c.waves, [7.0])
+    week = P.horizon_sums(c.purchases, c.waves, [7.0])
     return C.send_level_effects(
         c.attribution,
         P.active_offers(c.sends, c.waves),

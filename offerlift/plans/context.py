@@ -17,7 +17,7 @@ from offerlift.operators import models as M
 from offerlift.operators import panel as P
 from offerlift.operators.features import split_label, with_model_features
 from offerlift.operators.prepare import clean_profiles, encode_channels, flatten_payload
-from offerlift.session import files_state, materialize
+from offerlift.session import files_state, materialize, stored
 from offerlift.sources.readers import read_events, read_offers, read_profiles
 from offerlift.sources.store import mark_complete, new_version, save_parquet
 
@@ -97,19 +97,23 @@ class Campaign:
     def events(self) -> DataFrame:
         return flatten_payload(self.raw_events)
 
+    # the log, reduced and stored once for all tables derived from it
     @cached_property
-    def waves(self) -> list[float]:
-        return P.collect_waves(self.events)
+    def purchases(self) -> DataFrame:
+        return stored(P.transaction_points(self.events), "purchases")
+
+    @cached_property
+    def contacts(self) -> DataFrame:
+        return stored(P.offer_contacts(self.events), "contacts")
 
     @cached_property
-    def durations(self) -> list[float]:
-        rows = self.offers.select("duration").distinct().collect()
-        return sorted(float(r["duration"]) for r in rows if r["duration"] is not None)
+    def waves(self) -> list[float]:
+        return P.collect_waves(self.contacts)
 
     # derived tables -----------------------------------------------------------------------
     @cached_property
     def sends(self) -> DataFrame:
-        return P.offer_sends(self.events, self.offers)
+        return P.offer_sends(self.contacts, self.offers)
 
     @cached_property
     def grid(self) -> DataFrame:
@@ -117,19 +121,17 @@ class Campaign:
 
     @cached_property
     def panel(self) -> DataFrame:
-        built = P.modeling_panel(self.offers, self.profiles, self.events, self.waves, self.durations)
-        return materialize(built)
+        return materialize(P.modeling_panel(self.offers, self.profiles, self.purchases, self.contacts, self.waves))
 
     @cached_property
     def attribution(self) -> DataFrame:
         """One row per send, also where a customer got several offers in one wave."""
-        purchases = P.transaction_points(self.events)
-        return materialize(P.send_attribution(self.sends, self.events, purchases, self.waves))
+        return materialize(P.send_attribution(self.sends, self.contacts, self.purchases, self.waves))
 
     @cached_property
     def history(self) -> DataFrame:
         """Purchases and offers before each wave, one row per customer and wave."""
-        return P.grid_history(self.grid, self.events, self.waves)
+        return P.grid_history(self.grid, self.purchases, self.contacts, self.waves)
 
     # models -------------------------------------------------------------------------------
     @cached_property

@@ -2,8 +2,12 @@
 
 import pytest
 
+from offerlift.operators import effects
+from offerlift.operators import panel as P
+from offerlift.operators.prepare import clean_profiles, encode_channels
 from offerlift.plans import oracles
 from offerlift.plans import panel_jobs as J
+from offerlift.sources.schemas import OFFERS_SCHEMA, PROFILES_SCHEMA
 from tests.helpers import assert_same, duck_frame
 
 ROUNDED = {"spend_pre": 0.0100001, "avg_ticket_pre": 0.0100001}
@@ -32,3 +36,42 @@ def test_job_matches_statement(spark, data_dir, name):
     actual = JOBS[name](spark, data_dir).toPandas()
     expected = duck_frame(data_dir, oracles.sql_text(name))
     assert_same(actual, expected, abs_tol=1e-6, col_tol=ROUNDED)
+
+
+def test_panel_of_six_customers_worked_out_by_hand(spark):
+    # Made-up campaign with waves on days 0 and 7: a live offer ends on the wave, one completion serves two sends, a
+    # view comes after the use or at its very moment, and one customer has no events at all.
+    terms = [("B", "bogo", 10.0, 10.0, 7.0), ("D", "discount", 20.0, 5.0, 10.0), ("I", "informational", 0.0, 0.0, 3.0)]
+    offers = encode_channels(spark.createDataFrame([(*t, ["web"]) for t in terms], OFFERS_SCHEMA))
+    profiles = clean_profiles(spark.createDataFrame([(c, "F", 118.0 if c == "e" else 40.0, 20170101, 5e4) for c in "abcdef"], PROFILES_SCHEMA))
+    log = {
+        "a": "received B 0, viewed B 1, buy 12 2, completed B 2, buy 5 7",
+        "b": "received D 0, received D 7, buy 25 8, completed D 8, viewed D 9",
+        "c": "received I 0, viewed I 1, buy 4 1",
+        "d": "received D 0, viewed D 10, buy 20 10, completed D 10",
+        "f": "buy 3 3, received B 7, buy 10 7, completed B 7",
+    }
+    rows = []
+    for customer, events in log.items():
+        for kind, what, t in (e.split() for e in events.split(", ")):
+            rows.append((customer, "transaction", None, float(what), float(t)) if kind == "buy" else (customer, f"offer {kind}", what, None, float(t)))
+    flat = spark.createDataFrame(rows, "account_id string, event string, offer_id string, amount double, t double")
+    panel = P.modeling_panel(offers, profiles, P.transaction_points(flat), P.offer_contacts(flat), [0.0, 7.0])
+    columns = ["W", "n_active_offers", "control_clean", "first_view", "first_comp", "y_response", "reward_paid", "spend_pre", "spend_h7", "y_net_h7"]
+    found = {(r.account_id, r.wave): tuple(r[c] for c in columns) for r in panel.collect()}
+    none = None
+    assert found == {
+        ("a", 0): (1, 0, 0, 1, 2, 1, 10, 0, 17, 7),
+        ("a", 7): (0, 0, 1, none, none, 0, 0, 12, 5, 5),
+        ("b", 0): (1, 0, 0, 9, 8, 0, 5, 0, 0, -5),
+        ("b", 7): (1, 1, 0, 9, 8, 0, 5, 0, 25, 20),
+        ("c", 0): (1, 0, 0, 1, none, none, 0, 0, 4, 4),
+        ("c", 7): (0, 0, 1, none, none, 0, 0, 4, 0, 0),
+        ("d", 0): (1, 0, 0, 10, 10, 1, 5, 0, 0, -5),
+        ("d", 7): (0, 1, 0, none, none, 0, 0, 0, 20, 20),
+        ("e", 0): (0, 0, 1, none, none, 0, 0, 0, 0, 0),
+        ("e", 7): (0, 0, 1, none, none, 0, 0, 0, 0, 0),
+        ("f", 0): (0, 0, 1, none, none, 0, 0, 0, 13, 13),
+        ("f", 7): (1, 0, 0, none, 7, 0, 10, 3, 10, 0),
+    }
+    assert effects.ate_pooled(effects.comparison_pool(panel)).first()["ate"] == pytest.approx(-3.4)
