@@ -30,9 +30,12 @@ def running_totals(
     sums: Mapping[str, Column] | None = None,
     rank_col: str = "rank",
     n_buckets: int | None = None,
+    size_col: str | None = None,
 ) -> DataFrame:
     """``df`` with the 1-based position ``rank_col`` in ``order`` within ``groups``, and the
     running (inclusive) sum of each expression in ``sums`` under its name.
+
+    ``size_col``, if given, is the number of rows in the group.
     """
     sums = dict(sums or {})
     spark = df.sparkSession
@@ -57,6 +60,7 @@ def running_totals(
         "_bucket",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_rank"),
         *[F.coalesce(F.sum(f"_t_{name}").over(before), F.lit(0)).alias(f"_off_{name}") for name in sums],
+        *([F.sum("_n").over(Window.partitionBy(*groups)).alias(size_col)] if size_col else []),
     )
     joined = numbered.join(broadcast_bounded(offsets, MAX_BUCKET_ROWS), [*groups, "_bucket"])
     out = joined.withColumn(rank_col, (F.col("_off_rank") + F.col("_local_rank")).cast("long"))
@@ -79,17 +83,8 @@ def rank_bands(
     ``max(1, ceil((r - 1) * k / (n - 1)))``: ties in the score can straddle bands because the
     rank is unique. ``n`` is counted per group.
     """
-    ranked = global_rank(df, order, groups, rank_col="_r")
-    sized = _with_group_size(ranked, df, groups)
-    return sized.withColumn(band_col, rank_band(F.col("_r"), F.col("_n"), k)).drop("_r", "_n")
-
-
-def _with_group_size(rows: DataFrame, source: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """``rows`` with ``_n``, the row count of its group in ``source`` (one small row per group)."""
-    if not groups:
-        return rows.withColumn("_n", source.select(F.count(F.lit(1))).scalar())
-    sizes = source.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    return rows.join(broadcast_bounded(sizes, MAX_BUCKET_ROWS), list(groups))
+    ranked = running_totals(df, order, groups, rank_col="_r", size_col="_size")
+    return ranked.withColumn(band_col, rank_band(F.col("_r"), F.col("_size"), k)).drop("_r", "_size")
 
 
 def order_statistics(
@@ -180,13 +175,11 @@ def qini_points(
             "_nc": (~F.col("_t")).cast("long"),
         },
         rank_col="k",
+        size_col="_size",
     )
-    sizes = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
     qini = F.when(F.col("_nc") == 0, F.lit(0.0)).otherwise(
         F.col("_yt") - F.col("_yc") * F.col("_nt").cast("double") / F.col("_nc").cast("double")
     )
-    points = _with_group_size(run, base, groups).select(
-        *groups, "k", (F.col("k") / F.col("_n")).alias("x"), qini.alias("qini")
-    )
-    origin = sizes.select(*groups, F.lit(0).cast("long").alias("k"), F.lit(0.0).alias("x"), F.lit(0.0).alias("qini"))
+    points = run.select(*groups, "k", (F.col("k") / F.col("_size")).alias("x"), qini.alias("qini"))
+    origin = run.where("k = 1").select(*groups, F.lit(0).cast("long").alias("k"), F.lit(0.0).alias("x"), F.lit(0.0).alias("qini"))
     return points.unionByName(origin)
