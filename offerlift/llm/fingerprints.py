@@ -40,8 +40,12 @@ def rolling_hash(data: np.ndarray) -> np.ndarray:
     return found
 
 
-def text_fingerprints(texts: pa.Array) -> list[str]:
-    """Fingerprint of every text of an Arrow string array; equal texts have equal fingerprints."""
+def text_fingerprints(texts: pa.Array, below: int = 2) -> list[str]:
+    """Fingerprint of every text of an Arrow string array; equal texts have equal fingerprints.
+
+    The search for a text's block size starts ``below`` powers of two under the size that its length suggests.
+    Texts that repeat themselves may need a smaller one still and go through a second search.
+    """
     data, offsets = string_buffers(texts)
     sizes = np.diff(offsets)
     # Empty bytes between the texts keep a window from reaching into the text before.
@@ -52,7 +56,8 @@ def text_fingerprints(texts: pa.Array) -> list[str]:
     rolled = rolling_hash(spaced)
     total = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(rolled, dtype=np.uint64)))
 
-    level = np.maximum(0, np.log2(np.maximum(sizes, 1) / PIECES).astype(np.int64))
+    level = np.maximum(0, np.log2(np.maximum(sizes, 1) / PIECES).astype(np.int64) - below)
+    lowest = level.copy()
     mask = np.repeat(((np.int64(1) << level) - 1).astype(np.uint32), sizes)
     inside = rolled[place]
     cuts = np.flatnonzero((inside & mask) == 0)
@@ -80,7 +85,12 @@ def text_fingerprints(texts: pa.Array) -> list[str]:
         letters = ALPHABET[pieces.astype(np.int64)].tobytes().decode()
         at = np.searchsorted(owner, np.arange(len(sizes) + 1)).tolist()
         signatures.append([letters[a : min(b, a + PIECES)] for a, b in zip(at, at[1:])])
-    return [f"{1 << n}:{one}:{two}" for n, one, two in zip(level.tolist(), *signatures)]
+    found = [f"{1 << n}:{one}:{two}" for n, one, two in zip(level.tolist(), *signatures)]
+    again = np.flatnonzero((level == lowest) & (level > 0))
+    if len(again):
+        for i, smaller in zip(again.tolist(), text_fingerprints(texts.take(pa.array(again)), below + 6)):
+            found[i] = smaller
+    return found
 
 
 def signature_likeness(left: list[str], right: list[str]) -> np.ndarray:

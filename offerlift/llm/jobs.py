@@ -50,7 +50,7 @@ def ngram_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words left in each document once passages of 50 words seen under a smaller id are cut."""
     cut = substring_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    words = F.regexp_replace(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "), "^ | $", "")
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
 
 

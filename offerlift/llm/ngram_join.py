@@ -259,8 +259,11 @@ def near_duplicate_groups(
     spare = F.expr(f"n_shingles - ({percent} * n_shingles + 99) div 100 + 1 - (n_shingles - size(grams))").cast("int")
     ranked = stored(ranked.withColumn("spare", spare).where("spare > 0"), "ngram-ranked")
 
-    rare = ranked.select("set_key", F.explode(F.slice("grams", F.lit(1), F.col("spare"))).alias("gram"))
-    first = rare.groupBy("gram").agg(F.min("set_key").alias("b"))
+    # The smaller document of a pair shares more of its n-grams, so it may miss fewer. An n-gram ties
+    # documents only if it is among the few that one of them, as the smaller, cannot miss all of.
+    fewer = F.expr(f"n_shingles - ({2 * percent} * n_shingles + {99 + percent}) div {100 + percent} + 1 - (n_shingles - size(grams))")
+    rare = ranked.select("set_key", fewer.alias("fewer"), F.posexplode(F.slice("grams", F.lit(1), F.col("spare"))).alias("place", "gram"))
+    first = rare.where("place < fewer").groupBy("gram").agg(F.min("set_key").alias("b"))
     tied = rare.join(first, "gram").select(F.col("set_key").alias("a"), "b")
     clusters = stored(connected_components(tied), "ngram-clusters")
     members = clusters.union(clusters.select("component", "component").distinct()).toDF("set_key", "cluster")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
 import re
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from offerlift.llm import byte_bpe, chat_format, fingerprints, jobs, ngram_join, packing, secret_scan, substring_dedup, toxicity, url_filter, vector_dedup
@@ -165,7 +168,9 @@ def test_packed_lengths_bound_the_tokens(spark, lengths):
     texts += ["short " + run("ABCdef0123", 3000) + " end" * 700, *made_up_texts(11)]
     _, other = second_library()
     rows = packing.pack_documents(documents(spark, texts), lengths=lengths).collect()
-    assert all(r["n_tokens"] == sum(len(other.encode_ordinary(t)) for t in r["texts"]) <= r["length"] for r in rows)
+    free = other.n_vocab
+    assert all(r["ids"] == [i for t in r["texts"] for i in (*other.encode_ordinary(t), free)] for r in rows)
+    assert all(r["n_tokens"] == len(r["ids"]) <= r["length"] for r in rows)
     pieces = sorted((i, first, text) for r in rows for i, first, text in zip(r["doc_ids"], r["first_tokens"], r["texts"]))
     assert ["".join(t for j, _, t in pieces if j == i) for i in range(len(texts))] == [t or "" for t in texts]
 
@@ -248,3 +253,20 @@ def test_empty_tables_give_empty_results(spark, name):
         "toxicity": lambda: toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)),
     }[name]()
     assert result.collect() == []
+
+
+def test_kept_words_end_at_white_space_only(spark, tmp_path):
+    # Line separators beyond ASCII belong to words, also at the end of a text.
+    texts = ["foo \u2028", "foo \u0085", " a\tb\r\n", None, "\u2028 x\u2028"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: r["kept_sha256"] for r in jobs.repeated_passages(spark, str(tmp_path)).collect()}
+    assert found == {i: hashlib.sha256(" ".join(WORD.findall(t or "")).encode()).hexdigest() for i, t in enumerate(texts)}
+
+
+def test_repetitive_texts_get_the_smallest_block_size():
+    texts = ["ab" * 20_000 + "".join(random.Random(i).choices("abcdefgh", k=300)) for i in range(3)] + ["x" * 100_000, "short"]
+    for text, found in zip(texts, fingerprints.text_fingerprints(pa.array(texts))):
+        size, signature, _ = found.split(":")
+        rolled = fingerprints.rolling_hash(np.frombuffer(text.encode(), dtype=np.uint8))
+        cuts = lambda n: int((rolled % np.uint32(n) == 0).sum())
+        assert cuts(int(size)) < fingerprints.PIECES and (size == "1" or cuts(int(size) // 2) >= fingerprints.PIECES)
