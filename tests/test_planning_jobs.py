@@ -19,6 +19,9 @@ JOBS = {
     "repair_event_log": J.repair_event_log,
     "budget_allocation": J.budget_allocation,
     "channel_response_curve": J.channel_response_curve,
+    "offer_profit_report": J.offer_profit_report,
+    "ab_test_plan": J.ab_test_plan,
+    "offer_overlap_effects": J.offer_overlap_effects,
 }
 
 
