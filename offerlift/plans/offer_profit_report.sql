@@ -1,11 +1,11 @@
--- after: campaign_panel
-, control AS (SELECT avg(spend_h7) AS m FROM panel WHERE control_clean = 1)
+-- after: sent_and_unsent
+, control AS (SELECT avg(y) AS m FROM unsent WHERE n_active_offers = 0)
 , totals AS (
     SELECT offer_id, count(*) AS n_sends, sum(reward_paid) AS reward_cost,
            COALESCE(sum(reward_paid) FILTER (WHERE view_before_comp = 0), 0.0) AS unseen_cost,
            count(*) FILTER (WHERE n_active_offers = 0) AS n_isolated,
-           avg(y_net_h7) FILTER (WHERE n_active_offers = 0) - (SELECT m FROM control) AS effect
-    FROM panel WHERE W = 1 GROUP BY offer_id
+           avg(y) FILTER (WHERE n_active_offers = 0) - (SELECT m FROM control) AS effect
+    FROM sent GROUP BY offer_id
 )
 SELECT o.offer_id, o.offer_type, COALESCE(n_sends, 0) AS n_sends, COALESCE(reward_cost, 0.0) AS reward_cost, COALESCE(unseen_cost, 0.0) AS unseen_cost,
        unseen_cost / NULLIF(reward_cost, 0) AS unseen_share, COALESCE(n_isolated, 0) AS n_isolated, effect,

@@ -12,7 +12,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 # WITH clauses that other statements continue.
-SHARED = {"campaign_panel", "segment_policy"}
+SHARED = {"campaign_panel", "segment_policy", "sent_and_unsent"}
 
 
 def sql_text(name: str) -> str:
