@@ -245,6 +245,7 @@ def near_duplicate_groups(
     )
 
     texts = source.join(candidates.select(F.col("first_id").alias("id")).distinct(), "id").select("text")
+    texts = texts.union(source.where("id IS NULL").select("text"))
     sets = texts.mapInArrow(_sets(n), "set_key long, grams array<long>").join(candidates.select("set_key"), "set_key", "left_semi")
     sets = stored(sets, "ngram-sets")
     grams = sets.select("set_key", F.explode("grams").alias("gram"))

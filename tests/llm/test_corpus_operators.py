@@ -270,3 +270,11 @@ def test_repetitive_texts_get_the_smallest_block_size():
         rolled = fingerprints.rolling_hash(np.frombuffer(text.encode(), dtype=np.uint8))
         cuts = lambda n: int((rolled % np.uint32(n) == 0).sum())
         assert cuts(int(size)) < fingerprints.PIECES and (size == "1" or cuts(int(size) // 2) >= fingerprints.PIECES)
+
+
+def test_near_copies_without_an_id_are_linked(spark):
+    words = [f"w{i}" for i in range(100)]
+    near = " ".join([*words[:-1], "changed"])
+    rows = [(7, " ".join(words)), (None, near), (None, near), (None, "something else entirely"), (9, "a text of its own")]
+    found = ngram_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in found) == [(0, 0), (0, 7), (0, 7), (7, 7), (9, 9)]
