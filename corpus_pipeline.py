@@ -7,6 +7,8 @@ next one's input, so a lost executor never sets back more than one stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +23,25 @@ def _like(result: DataFrame, docs: DataFrame) -> DataFrame:
     return result.select(*docs.columns).withColumns(counted)
 
 
+def _free_name(name: str, docs: DataFrame) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
+def _apart(docs: DataFrame, stage: Callable[[DataFrame], DataFrame], *names: str) -> DataFrame:
+    """Result of ``stage`` with the input's columns ``names`` as they came, though the stage adds some of that name."""
+    aside = {name: _free_name(name, docs) for name in names if name in docs.columns}
+    found = stage(docs.withColumnsRenamed(aside)).drop(*aside)
+    return found.withColumnsRenamed({other: name for name, other in aside.items()})
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that a classifier trained on the labelled ones scores as toxic."""
     model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels"))
-    scored = toxicity.score_toxicity(docs, model, into="toxicity")
-    return scored.where(F.col("toxicity") < TOXIC_SCORE).select(*docs.columns)
+    score = _free_name("toxicity", docs)
+    return toxicity.score_toxicity(docs, model, into=score).where(F.col(score) < TOXIC_SCORE).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,12 +58,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document holds as well."""
-    return _like(substring_dedup.remove_repeated_passages(docs), docs)
+    return _like(_apart(docs, substring_dedup.remove_repeated_passages, "n_words", "n_removed"), docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put a note in place of every credential."""
-    return _like(secret_scan.scan_secrets(docs, secret_scan.learn_formats(docs), hide=True), docs)
+    formats = secret_scan.learn_formats(docs)
+    return _like(_apart(docs, lambda rows: secret_scan.scan_secrets(rows, formats, hide=True), "secrets"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
