@@ -124,26 +124,31 @@ def percentiles(rows: DataFrame, value: str, shares: Sequence[float]) -> list[fl
     return out
 
 
-def quantile_bins(rows: DataFrame, key: str, features: Sequence[str], k: int = 5) -> DataFrame:
-    """Every row's bin for each feature, cut at the feature's exact quantiles; NULLs are in bin -1.
-
-    The i-th of ``k - 1`` inner edges lies where ``i / k`` of the values end: midway between two values if that
-    is a whole number of them. Equal edges count once, and edges equal to the smallest or largest
-    value cut nothing. A value's bin is the number of edges at or below it, so equal values share a bin.
+def quantile_edges(tall: DataFrame, k: int) -> DataFrame:
+    """For each ``feature``, the edges that cut its ``value`` into ``k`` bins with equally many rows.
 
-    Returns key, feature, value, bin and the smallest and largest value in the bin.
+    The i-th of ``k - 1`` edges lies where ``i / k`` of the values end: midway between two values if that is a whole
+    number of them. Equal edges count once, and edges equal to the smallest or largest value cut nothing.
     """
-    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])
-    tall = rows.select(key, F.inline(pairs))
     ends = lambda n, i: (F.ceil(n * i / k), F.floor(n * i / k) + 1)
     stats = order_statistics(tall, "value", lambda n: [F.lit(1), n, *(p for i in range(1, k) for p in ends(n, i))], ("feature",))
     value_at = lambda place: F.element_at("at", place.cast("long"))
     middles = [(value_at(a) + value_at(b)) / 2 for a, b in (ends(F.col("n"), i) for i in range(1, k))]
     edges = F.array_distinct(F.array(*middles)) if middles else F.array().cast("array<double>")
-    inner = F.filter(edges, lambda e: (e != value_at(F.lit(1))) & (e != value_at(F.col("n"))))
-    cuts = stats.select("feature", inner.alias("_edges"))  # one row per feature
-    above = F.size(F.filter("_edges", lambda e: e <= F.col("value")))
-    binned = tall.join(F.broadcast(cuts), "feature", "left").withColumn("bin", F.when(F.col("value").isNull(), -1).otherwise(above))
+    return stats.select("feature", F.filter(edges, lambda e: (e != value_at(F.lit(1))) & (e != value_at(F.col("n")))).alias("edges"))
+
+
+def quantile_bins(rows: DataFrame, key: str, features: Sequence[str], k: int = 5) -> DataFrame:
+    """Every row's bin for each feature, cut at the feature's exact :func:`quantile_edges`; NULLs are in bin -1.
+
+    A value's bin is the number of edges at or below it, so equal values share a bin. Returns key, feature, value,
+    bin and the smallest and largest value in the bin.
+    """
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])
+    tall = rows.select(key, F.inline(pairs))
+    above = F.size(F.filter("edges", lambda e: e <= F.col("value")))
+    binned = tall.join(F.broadcast(quantile_edges(tall, k)), "feature", "left")  # one row per feature
+    binned = binned.withColumn("bin", F.when(F.col("value").isNull(), -1).otherwise(above))
     ranges = binned.groupBy("feature", "bin").agg(F.min("value").alias("bin_min"), F.max("value").alias("bin_max"))
     # At most k + 1 rows per feature.
     return binned.join(F.broadcast(ranges), ["feature", "bin"]).select(key, "feature", "value", "bin", "bin_min", "bin_max")

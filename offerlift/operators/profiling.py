@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from offerlift import defaults as D
 from offerlift.functions.columns import band_label, ratio
-from offerlift.operators.ordering import percentiles, rank_bands
+from offerlift.operators.ordering import percentiles, quantile_edges, rank_bands
 
 QUANTILE_PS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
@@ -457,16 +457,17 @@ def age_density_by_gender(profiles: DataFrame, grid: Sequence[float] = tuple(flo
 def segment_profile(summary: DataFrame, column: str, bins: int = 5) -> DataFrame:
     """Size and mean behaviour of the segments that one column of the customer summary makes.
 
-    A number is cut at its quantiles into right-closed bins from 0 on; equal values share a bin, so ties can leave
-    fewer of them, and missing is -1. Text makes one segment for each value. The range is that of the values found.
+    A number with more than ``bins`` different values is cut at its exact quantiles into bins from 0 on; equal values
+    share a bin, so ties can leave fewer of them, and missing is -1. Text and numbers with few values make one
+    segment for each value. The range is that of the values found.
     """
     value = F.col(column)
-    if summary.schema[column].dataType.typeName() == "string":
-        segment = value
-    else:
-        edges = summary.select(F.percentile_approx(value, [i / bins for i in range(1, bins)], 10_000)).scalar()
-        above = sum((value > edges.getItem(i)).cast("int") for i in range(bins - 1))
-        segment = F.when(value.isNull(), F.lit("-1")).otherwise(above.cast("string"))
+    segment = value.cast("string")
+    if summary.schema[column].dataType.typeName() != "string":
+        if summary.select(value).where(value.isNotNull()).distinct().limit(bins + 1).count() > bins:
+            edges = quantile_edges(summary.select(F.lit(column).alias("feature"), value.cast("double").alias("value")), bins).first()["edges"]
+            segment = sum(((value >= edge).cast("int") for edge in edges), F.when(value.isNotNull(), F.lit(0))).cast("string")
+        segment = F.coalesce(segment, F.lit("-1"))
     return summary.groupBy(F.lit(column).alias("column"), segment.alias("segment")).agg(
         F.min(value).cast("string").alias("lowest"),
         F.max(value).cast("string").alias("highest"),

@@ -4,9 +4,10 @@ import pytest
 
 from offerlift.operators import effects
 from offerlift.operators import panel as P
-from offerlift.operators.prepare import clean_profiles, encode_channels
+from offerlift.operators.prepare import clean_profiles, encode_channels, split_events
 from offerlift.plans import oracles
 from offerlift.plans import panel_jobs as J
+from offerlift.plans.context import Campaign
 from offerlift.sources.schemas import OFFERS_SCHEMA, PROFILES_SCHEMA
 from tests.helpers import assert_same, duck_frame
 
@@ -75,3 +76,12 @@ def test_panel_of_six_customers_worked_out_by_hand(spark):
         ("f", 7): (1, 0, 0, none, 7, 0, 10, 3, 10, 0),
     }
     assert effects.ate_pooled(effects.comparison_pool(panel)).first()["ate"] == pytest.approx(-3.4)
+
+
+def test_the_log_splits_by_kind_without_losing_rows(spark, small_dir):
+    flat = Campaign.of(spark, small_dir).events
+    parts = split_events(flat)
+    counts = {r["event"]: r["count"] for r in flat.groupBy("event").count().collect()}
+    assert {name: part.count() for name, part in parts.items()} == {
+        "received": counts["offer received"], "viewed": counts["offer viewed"], "completed": counts["offer completed"], "transaction": counts["transaction"]
+    }

@@ -222,3 +222,11 @@ def test_percentiles_interpolate(spark):
     df = spark.createDataFrame([(float(x),) for x in (4, 1, 3, 2)] + [(None,)], "v double")
     assert percentiles(df, "v", (0.0, 0.5, 0.9, 1.0)) == pytest.approx([1.0, 2.5, 3.7, 4.0])
     assert percentiles(df.where("v IS NULL"), "v", (0.5,)) == [None]
+
+
+def test_segments_are_quantile_bins_or_values(spark):
+    rows = [(float(i), float(i % 2), 2.0) for i in range(10)] + [(None, None, 4.0)]
+    table = spark.createDataFrame(rows, "many double, few double, total_spend double").withColumns({"avg_ticket": F.lit(1.0), "n_transactions": F.lit(1)})
+    segments = lambda column: {r.segment: (r.lowest, r.highest, r.n_customers, r.mean_spend) for r in Pr.segment_profile(table, column).collect()}
+    assert segments("few") == {"0.0": ("0.0", "0.0", 5, 2.0), "1.0": ("1.0", "1.0", 5, 2.0), "-1": (None, None, 1, 4.0)}
+    assert segments("many") == {str(i): (f"{2 * i}.0", f"{2 * i + 1}.0", 2, 2.0) for i in range(5)} | {"-1": (None, None, 1, 4.0)}
