@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -30,7 +30,7 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-LONG = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
+LONG = 16
 KEYWORDS = ("passw", "secret", "token", "api")
 LEAST_ASSIGNED, LEAST_ACCESS = 6, 20
 LONGEST_EXAMPLE = 128
@@ -44,9 +44,34 @@ _TO_CLASS = str.maketrans({c: name for name, members in CLASSES.items() for c in
 _CLASS_BITS = {name: math.log2(len(members)) for name, members in CLASSES.items()}
 
 
-def pattern_spans(text: str) -> tuple[list[tuple[int, int, int, str]], list[tuple[int, int]]]:
-    """Spans that the fixed patterns find, as (start, end, kind's number, credential), and all long strings."""
-    found, long = [], [m.span() for m in LONG.finditer(text)]
+def strings_from(length: int) -> re.Pattern:
+    """Pattern of whole strings of at least ``length`` characters that credentials are made of."""
+    return re.compile(rf"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{{{length},}}")
+
+
+def covered_characters(strings: list[tuple[int, int]], spans: list[tuple[int, int]]) -> list[int]:
+    """How many characters of each string lie in any span. Both lists are in order; strings do not overlap."""
+    merged: list[list[int]] = []
+    for start, end in spans:
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    counts, first = [], 0
+    for start, end in strings:
+        while first < len(merged) and merged[first][1] <= start:
+            first += 1
+        covered, at = 0, first
+        while at < len(merged) and merged[at][0] < end:
+            covered += min(end, merged[at][1]) - max(start, merged[at][0])
+            at += 1
+        counts.append(covered)
+    return counts
+
+
+def pattern_spans(text: str, strings: re.Pattern = strings_from(LONG)) -> tuple[list[tuple[int, int, int, str]], list[tuple[int, int]]]:
+    """Spans that the fixed patterns find, as (start, end, kind's number, credential), and all spans of ``strings``."""
+    found, long = [], [m.span() for m in strings.finditer(text)]
     lower = text.lower()
     if any(word in lower for word in KEYWORDS):
         found += [(*m.span(), 0, m[1]) for m in ASSIGN.finditer(text) if len(m[1]) >= LEAST_ASSIGNED]
@@ -155,37 +180,43 @@ def infer_automaton(examples: dict[str, int], doubt: float = 0.05) -> Automaton:
 
 @dataclass(frozen=True)
 class SecretFormats:
-    """An automaton and the least typical score for each kind, and the automaton of ordinary strings."""
+    """An automaton, the least typical score and the shortest typical length for each kind, and the automaton of ordinary strings."""
 
     automata: dict[str, Automaton]
     least: dict[str, float]
+    shortest: dict[str, int]
     ordinary: Automaton | None
     margin: float
 
     def kind_of(self, text: str) -> int | None:
         """Number of the kind whose format fits best, if one fits."""
-        scores = [(self.automata[k].score(text), -i) for i, k in enumerate(KINDS) if k in self.automata]
+        scores = [(self.automata[k].score(text), -i) for i, k in enumerate(KINDS) if len(text) >= self.shortest.get(k, math.inf)]
         fitting = [(score, i) for score, i in scores if score >= self.least[KINDS[-i]]]
         if not fitting or self.ordinary is not None and max(fitting)[0] < self.ordinary.score(text) + self.margin:
             return None
         return -max(fitting)[1]
 
+    def candidates(self) -> re.Pattern:
+        """Pattern of all strings as long as a credential of any kind."""
+        return strings_from(min([LONG, *self.shortest.values()]))
+
+
+def _examples(length: int):
+    strings = strings_from(length)
 
-def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, texts in text_chunks(batch.column("text")):
-            counts: dict[tuple[str, str], int] = defaultdict(int)
-            for text in texts.to_pylist():
-                found, long = pattern_spans(text or "")
-                for _, _, kind, credential in found:
-                    if len(credential) <= LONGEST_EXAMPLE:
-                        counts[KINDS[kind], credential] += 1
-                for start, end in long:
-                    if end - start <= LONGEST_EXAMPLE and not any(a < end and start < b for a, b, _, _ in found):
-                        counts[ORDINARY, text[start:end]] += 1
-            if counts:
-                kinds, strings = zip(*counts)
-                yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(strings), pa.array(counts.values(), pa.int64())], ["kind", "string", "times"])
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in text_chunks(batch.column("text")):
+                seen: set[tuple[str, str]] = set()
+                for text in texts.to_pylist():
+                    found, long = pattern_spans(text or "", strings)
+                    seen.update((KINDS[kind], credential) for _, _, kind, credential in found if len(credential) <= LONGEST_EXAMPLE)
+                    covered = covered_characters(long, [(start, end) for start, end, _, _ in found])
+                    seen.update((ORDINARY, text[a:b]) for (a, b), known in zip(long, covered) if not known and b - a <= LONGEST_EXAMPLE)
+                if seen:
+                    yield pa.RecordBatch.from_arrays([pa.array(side) for side in zip(*seen)], ["kind", "string"])
+
+    return run
 
 
 def learn_formats(docs: DataFrame, text_column: str = "text", max_examples: int = 1000, margin: float = 0.3) -> SecretFormats:
@@ -196,33 +227,41 @@ def learn_formats(docs: DataFrame, text_column: str = "text", max_examples: int
     automaton. ``margin`` is how many bits a character a secret must be likelier than ordinary strings.
     """
     source = docs.select(F.col(f"`{text_column}`").cast("string").alias("text"))
-    examples = source.mapInArrow(_examples, "kind string, string string, times long")
-    examples = stored(examples.groupBy("kind", "string").agg(F.sum("times").alias("times")), "secret-examples")
-    automata, least, ordinary = {}, {}, None
-    for kind in (*KINDS, ORDINARY):
-        chosen = examples.where(F.col("kind") == kind).orderBy(F.xxhash64("string"), "string").limit(max_examples)
-        strings = [row["string"] for row in chosen.select("string").collect()]
-        if not strings:
-            continue
-        shapes: dict[str, int] = defaultdict(int)
-        for string in strings:
-            shapes[string.translate(_TO_CLASS)] += 1
-        automaton = infer_automaton(shapes)
-        if kind == ORDINARY:
-            ordinary = automaton
-        else:
-            scores = sorted(map(automaton.score, strings))
-            automata[kind], least[kind] = automaton, scores[len(scores) // 100]
-    return SecretFormats(automata, least, ordinary, margin)
 
+    def examples(length: int) -> DataFrame:
+        return stored(source.mapInArrow(_examples(length), "kind string, string string").distinct(), "secret-examples")
+
+    def chosen(found: DataFrame, kind: str) -> list[str]:
+        rows = found.where(F.col("kind") == kind).orderBy(F.xxhash64("string"), "string").limit(max_examples)
+        return [row["string"] for row in rows.select("string").collect()]
+
+    def automaton(strings: list[str]) -> Automaton:
+        return infer_automaton(Counter(string.translate(_TO_CLASS) for string in strings))
+
+    found = examples(LONG)
+    automata, least, shortest = {}, {}, {}
+    for kind in KINDS:
+        strings = chosen(found, kind)
+        if strings:
+            automata[kind] = automaton(strings)
+            least[kind] = sorted(map(automata[kind].score, strings))[len(strings) // 100]
+            shortest[kind] = sorted(map(len, strings))[len(strings) // 100]
+    if min(shortest.values(), default=LONG) < LONG:  # shorter strings are candidates too, so learn what ordinary ones look like
+        found = examples(min(shortest.values()))
+    strings = chosen(found, ORDINARY)
+    return SecretFormats(automata, least, shortest, automaton(strings) if strings else None, margin)
 
-def all_spans(text: str, formats: SecretFormats) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
-    """Spans by pattern, and these together with the spans by format, each as (start, kind's number, end)."""
-    found, long = pattern_spans(text)
+
+def all_spans(text: str, formats: SecretFormats, strings: re.Pattern) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+    """Spans by pattern, and these together with the spans by format, each as (start, kind's number, end).
+
+    ``strings`` finds the candidates. Those that the patterns cover only in part are scored as a whole.
+    """
+    found, long = pattern_spans(text, strings)
     base = sorted((start, kind, end) for start, end, kind, _ in found)
     more = []
-    for start, end in long:
-        if not any(a < end and start < b for a, _, b in base):
+    for (start, end), covered in zip(long, covered_characters(long, [(start, end) for start, _, end in base])):
+        if covered < end - start:
             kind = formats.kind_of(text[start:end])
             if kind is not None:
                 more.append((start, kind, end))
@@ -241,12 +280,14 @@ def _scan(formats: SecretFormats, hide: bool):
         return "".join([*parts, text[done:]])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        strings = formats.candidates()
         for batch in batches:
             for start, texts in text_chunks(batch.column("text")):
                 spans, cleaned = [], []
                 for text in texts.to_pylist():
-                    base, every = all_spans(text or "", formats)
-                    spans.append([{"kind": KINDS[k], "start": a, "end": b, "by_pattern": (a, k, b) in base} for a, k, b in every])
+                    base, every = all_spans(text or "", formats, strings)
+                    by_pattern = set(base)
+                    spans.append([{"kind": KINDS[k], "start": a, "end": b, "by_pattern": (a, k, b) in by_pattern} for a, k, b in every])
                     if hide:
                         cleaned.append(hidden(text, every) if every else text)
                 columns = [batch.column("row").slice(start, len(texts)), pa.array(spans, pa.list_(span))]

@@ -175,6 +175,50 @@ def test_packed_lengths_bound_the_tokens(spark, lengths):
     assert ["".join(t for j, _, t in pieces if j == i) for i in range(len(texts))] == [t or "" for t in texts]
 
 
+def test_ngram_groups_in_many_blocks_and_fragments(spark, monkeypatch):
+    docs = documents(spark, made_up_texts(7, 120))
+    whole = sorted(ngram_join.near_duplicate_groups(docs).collect())
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCUMENTS", 2)
+    monkeypatch.setattr(ngram_join, "FRAGMENT_NGRAMS", 500)
+    assert sorted(ngram_join.near_duplicate_groups(docs).collect()) == whole
+
+
+def test_secret_patterns_match_a_search_over_the_whole_text():
+    # All credentials here are made up for the test.
+    draw = random.Random(11)
+    parts = ["AKIA" + "Q7" * 9, "0a1b2c3d" * 3, "0a1b2c3d" * 4 + "Z", "password=", "Api_Key': \"", "secret", " ", "\n", "tokeN : ", "x/y", "AKIA", "é", "abc123"]
+    whole = {0: (secret_scan.ASSIGN, 6), 1: (secret_scan.ACCESS, 20), 2: (re.compile("[0-9a-f]+"), 24)}
+    seen = set()
+    for _ in range(2000):
+        text = "".join(draw.choices(parts, k=8))
+        expected = sorted((*m.span(), kind) for kind, (pattern, least) in whole.items() for m in pattern.finditer(text) if len(m[m.re.groups and 1]) >= least)
+        assert [found[:3] for found in secret_scan.pattern_spans(text)[0]] == expected
+        seen.update(kind for *_, kind in expected)
+    assert seen == {0, 1, 2}
+
+
+def test_characters_covered_by_spans():
+    draw = random.Random(12)
+    for _ in range(300):
+        cuts = sorted(draw.sample(range(60), 8))
+        strings = list(zip(cuts[::2], cuts[1::2]))
+        spans = sorted((a, a + draw.randint(1, 15)) for a in draw.sample(range(60), draw.randint(0, 6)))
+        inside = {i for a, b in spans for i in range(a, b)}
+        assert secret_scan.covered_characters(strings, spans) == [len(inside & set(range(a, b))) for a, b in strings]
+
+
+def test_short_secrets_and_rests_of_longer_ones_are_scored(spark):
+    # All credentials here are made up for the test.
+    draw = random.Random(13)
+    key = lambda: "".join(draw.choice("QXZ") + draw.choice("0123456789") for _ in range(5))
+    texts = [f"password: {key()} and some ordinary words, responsibility included" for _ in range(300)]
+    texts += [f"written down as {key()} somewhere", "internationally recognised responsibility", " ".join(["0123456789abcdef" * 2] * 20_000)]
+    docs = documents(spark, texts)
+    found = {r["doc_id"]: [(s["kind"], s["by_pattern"]) for s in r["secrets"]] for r in secret_scan.scan_secrets(docs, secret_scan.learn_formats(docs)).collect()}
+    assert found[300] == [("assign", False)] and found[301] == []
+    assert all(found[i] == [("assign", True)] for i in range(300)) and found[302] == [("hex", True)] * 20_000
+
+
 def test_secrets_by_pattern_and_by_learned_format(spark):
     # Made-up credentials: keys of one format, most after a keyword, one without.
     draw = random.Random(7)
