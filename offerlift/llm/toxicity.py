@@ -3,7 +3,8 @@
 Each n-gram that a text holds counts as its naive Bayes log-count ratio: how much more often toxic
 texts hold it than others. A logistic regression then weighs these values, so that the ratios
 steer the model and the regression corrects what they count twice. n-grams are hashed into a
-fixed number of features; only those that tell the classes apart go into the regression.
+fixed number of features; only those that tell the classes apart go into the regression, with ratios
+too large to come from chance.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ from offerlift.llm.words import text_chunks
 
 CHUNK_BYTES = 1 << 20
 FEATURE_BITS = 20
-ORDERS = (3, 4, 5)
+ORDERS = (4, 5, 6)
 LEAST_TEXTS = 4
 LEAST_RATIO = 1.0
+LEAST_ERRORS = 4.0
 MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -163,7 +165,8 @@ def fit_toxicity(
     counts = counts.sort_values("feature")
     share = [(counts[c] + 1) / (counts[c] + 1).sum() for c in ("toxic", "others")]
     ratios = np.log(share[0] / share[1]).to_numpy()
-    chosen = np.abs(ratios) >= LEAST_RATIO
+    error = np.sqrt(1 / (counts["toxic"] + 1) + 1 / (counts["others"] + 1)).to_numpy()
+    chosen = np.abs(ratios) >= np.maximum(LEAST_RATIO, LEAST_ERRORS * error)
     features, ratios = counts["feature"].to_numpy()[chosen], ratios[chosen]
 
     held = known.mapInArrow(_chosen_features(features), "toxic int, features array<int>").toArrow()
