@@ -3,9 +3,9 @@
 The global n-gram order (the order of the 64-bit n-gram hashes) is cut into vertical fragments,
 and overlaps are counted fragment by fragment and then added up:
 
-1. Per fragment, count how many n-grams of each document occur in any other document. The sum
-   over fragments bounds the document's overlap with every partner, so most documents drop out
-   before any pair is formed.
+1. Per fragment of the order's first half, count how many n-grams of each document occur in any
+   other document. A document that misses more of them than it may miss of a partner has none, so
+   most documents drop out before any pair is formed.
 2. The remaining documents are tied into candidate clusters by their rarest shared n-grams. Any
    two documents over the threshold share one of those.
 3. Within a cluster, the overlap of each pair is the sum of its partial overlaps over the
@@ -63,21 +63,29 @@ def set_keys(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, mix(total[first[1:]] - total[first[:-1]] + sizes), np.uint64(0)).view(np.int64)
 
 
+def _in_first_half(grams: np.ndarray) -> np.ndarray:
+    return grams < np.uint64(1 << 63)
+
+
 def _profiles(n: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in text_chunks(batch.column("text")):
                 grams, first = ngram_sets(texts, n)
+                counted = np.diff(np.concatenate(([0], np.cumsum(_in_first_half(grams))))[first])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(start, len(texts)), pa.array(np.diff(first)), pa.array(set_keys(grams, first))],
-                    ["id", "n_shingles", "set_key"],
+                    [batch.column("id").slice(start, len(texts)), pa.array(np.diff(first)), pa.array(counted), pa.array(set_keys(grams, first))],
+                    ["id", "n_shingles", "n_counted", "set_key"],
                 )
 
     return run
 
 
 def _fragments(n: int, count: int):
-    """Rows of (fragment, set keys, n-grams per set, low halves of the n-grams), as packed arrays."""
+    """Rows of (fragment, set keys, n-grams per set, low halves of the n-grams), as packed arrays.
+
+    The first half of the n-gram order is cut into ``count`` fragments.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,9 +95,9 @@ def _fragments(n: int, count: int):
                 once = np.zeros(len(keys), dtype=bool)
                 once[np.unique(keys, return_index=True)[1]] = True
                 owner = np.repeat(np.arange(len(keys), dtype=np.int32), np.diff(first))
-                keep = once[owner]
+                keep = once[owner] & _in_first_half(grams)
                 grams, owner = grams[keep], owner[keep]
-                part = _spread(grams, count)
+                part = _spread(grams, 2 * count)
                 order = np.argsort(part.astype(np.uint16) if count < 1 << 16 else part, kind="stable")
                 part, owner, low = part[order], owner[order], grams[order].astype(np.uint32)
                 rows: dict[str, list] = {"fragment": [], "keys": [], "sizes": [], "grams": []}
@@ -232,17 +240,17 @@ def near_duplicate_groups(
     if not 50 < percent <= 100:
         raise ValueError("percent must lie over 50 and up to 100")
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    profiles = stored(source.mapInArrow(_profiles(n), "id long, n_shingles long, set_key long"), "ngram-profiles")
-    classes = profiles.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("id").alias("first_id"))
+    profiles = stored(source.mapInArrow(_profiles(n), "id long, n_shingles long, n_counted long, set_key long"), "ngram-profiles")
+    classes = profiles.where("n_shingles > 0").groupBy("set_key", "n_shingles", "n_counted").agg(F.min("id").alias("first_id"))
 
-    total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
+    total = profiles.agg(F.sum("n_counted")).first()[0] or 0
     count = 1 + total // FRAGMENT_NGRAMS
     fragments = source.select("text").mapInArrow(_fragments(n, count), "fragment int, keys binary, sizes binary, grams binary")
     shared = fragments.groupBy("fragment").applyInArrow(_shared_in_fragment(count), "part int, keys binary, counts binary")
     shared = shared.groupBy("part").applyInArrow(_sum_of_fragments, "set_key long, shared long")
-    candidates = stored(
-        classes.join(shared, "set_key").where(F.col("shared") * 100 >= F.col("n_shingles") * percent), "ngram-candidates"
-    )
+    # A document may lack so many n-grams of a partner, and all of those may lie in the counted half.
+    least = F.expr(f"n_counted - n_shingles + ({percent} * n_shingles + 99) div 100")
+    candidates = stored(classes.join(shared, "set_key", "left").where(F.coalesce("shared", F.lit(0)) >= least), "ngram-candidates")
 
     texts = source.join(candidates.select(F.col("first_id").alias("id")).distinct(), "id").select("text")
     texts = texts.union(source.where("id IS NULL").select("text"))
