@@ -17,13 +17,9 @@ EVERY_TYPE = "all"
 TEST_Z = 2.801585
 
 
-def unsent_rows(grid: DataFrame, sends: DataFrame, active: DataFrame, spend: DataFrame) -> DataFrame:
+def unsent_rows(cells: DataFrame) -> DataFrame:
     """Customers and waves without a send, with the offers still live and the spend over the next days."""
-    key = ["account_id", "wave"]
-    recipients = sends.select("account_id", F.col("t_recv").alias("wave")).distinct()
-    rest = grid.select(*key).join(recipients, key, "left_anti").join(active, key, "left").join(spend, key, "left")
-    live, spent = F.coalesce("n_active_offers", F.lit(0)).cast("long"), F.coalesce("spend_h7", F.lit(0.0))
-    return rest.select(*key, live.alias("n_active_offers"), spent.alias("spend_h7"))
+    return cells.where("n_sends = 0").select("account_id", "wave", "n_active_offers", "spend_h7")
 
 
 def offer_profit_report(sent: DataFrame, unsent: DataFrame, offers: DataFrame) -> DataFrame:

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from offerlift.operators import campaign as C
-from offerlift.operators import panel as P
 from offerlift.plans.context import Campaign
 
 
@@ -81,25 +79,19 @@ def wave_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_control_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per wave, the customers who got nothing and held no live earlier offer."""
     c = Campaign.of(spark, data_dir)
-    return C.clean_control_members(c.grid, c.sends, c.waves)
+    return C.clean_control_members(c.cells)
 
 
 def send_level_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome of every single send next to the mean of its wave's clean controls."""
     c = Campaign.of(spark, data_dir)
-    week = P.horizon_sums(c.purchases, c.waves, [7.0])
-    return C.send_level_effects(
-        c.attribution,
-        P.active_offers(c.sends, c.waves),
-        week.select("account_id", "wave", F.col("spend_0").alias("spend_h7")),
-        C.clean_control_members(c.grid, c.sends, c.waves),
-    )
+    return C.send_level_effects(c.attribution, c.cells)
 
 
 def ever_control_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customers that were a clean control in some wave."""
     c = Campaign.of(spark, data_dir)
-    return C.ever_control_count(C.clean_control_members(c.grid, c.sends, c.waves), c.profiles)
+    return C.ever_control_count(C.clean_control_members(c.cells), c.profiles)
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def wave_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def send_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per send: first view and completion inside the validity window, flags and reward paid."""
-    return Campaign.of(spark, data_dir).attribution
+    return Campaign.of(spark, data_dir).attribution.select(*P.ATTRIBUTION_COLUMNS)
 
 
 def horizon_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,3 +85,10 @@ def test_the_log_splits_by_kind_without_losing_rows(spark, small_dir):
     assert {name: part.count() for name, part in parts.items()} == {
         "received": counts["offer received"], "viewed": counts["offer viewed"], "completed": counts["offer completed"], "transaction": counts["transaction"]
     }
+
+
+def test_waves_are_described_without_shuffling_the_log_again(spark, small_dir):
+    history = Campaign.of(spark, small_dir).history
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "SortMergeJoin" not in plan
+    assert history.count() > 0
