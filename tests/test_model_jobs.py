@@ -68,3 +68,9 @@ def test_flat_events_keep_an_empty_kind(spark, tmp_path):
     log = spark.createDataFrame([("a", "", None, 1.0)], f"account_id string, event string, value {payload}, time_since_test_start double")
     log.write.parquet(str(tmp_path / "customer_events.parquet"))
     assert panel_jobs.ingest_events(spark, str(tmp_path)).first()["event"] == ""
+
+
+def test_customers_are_scored_once_for_all_jobs(spark, small_dir):
+    scores = model_jobs.t_learner_scores(spark, small_dir)
+    assert "UDF" not in scores._jdf.queryExecution().executedPlan().toString()
+    assert scores.count() > 0
