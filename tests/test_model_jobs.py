@@ -74,3 +74,15 @@ def test_customers_are_scored_once_for_all_jobs(spark, small_dir):
     scores = model_jobs.t_learner_scores(spark, small_dir)
     assert "UDF" not in scores._jdf.queryExecution().executedPlan().toString()
     assert scores.count() > 0
+
+
+def test_qini_orders_read_stored_scores(spark, small_dir, monkeypatch):
+    plans, points = [], M.qini_points
+
+    def noted(rows, *args, **kwargs):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return points(rows, *args, **kwargs)
+
+    monkeypatch.setattr(M, "qini_points", noted)
+    model_jobs.qini_by_type(spark, small_dir)
+    assert len(plans) == 2 and not any("UDF" in plan for plan in plans)
