@@ -96,8 +96,7 @@ def ever_control_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-period purchases, spend, completions and blind redemptions per customer."""
-    c = Campaign.of(spark, data_dir)
-    return C.customer_summary(c.profiles, c.events, c.attribution)
+    return Campaign.of(spark, data_dir).summary
 
 
 def sample_customers(

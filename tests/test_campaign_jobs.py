@@ -67,3 +67,11 @@ def test_segments_hold_every_customer_once(spark, data_dir):
     assert (segments.groupby("column")["n_customers"].sum() == n_customers).all()
     ages = segments[(segments["column"] == "age") & (segments["segment"] != "-1")].sort_values("segment")
     assert (ages["highest"].astype(float).values[:-1] < ages["lowest"].astype(float).values[1:]).all()
+
+
+def test_customer_reports_share_one_stored_summary(spark, data_dir):
+    for job in (J.customer_summary, profile_jobs.completion_rate_by_gender, profile_jobs.spend_quintile_profile):
+        job(spark, data_dir)
+    read = [profile_jobs.completion_rate_by_gender(spark, data_dir).inputFiles(), J.customer_summary(spark, data_dir).inputFiles()]
+    assert read[0] and sorted(read[0]) == sorted(read[1])
+    assert all("/customer-summary-" in file for file in read[0])
