@@ -202,10 +202,10 @@ def encode_texts(
     return found.select(*(F.col(f"row.`{c}`") for c in others), *found.columns[1:])
 
 
-def _decode(tokens: list[bytes]):
+def _decode(tokens: list[bytes], ids_field: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("ids")
+            lists = batch.column("row").field(ids_field)
             ids, bounds = lists.flatten().to_numpy(), np.concatenate(([0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())))
             for start in range(0, len(lists), 256):
                 ends = bounds[start : start + 257].tolist()
@@ -226,7 +226,6 @@ def decode_ids(encoded: DataFrame, rank_file: str, ids_column: str = "ids") -> D
     tokens = [token for token, _ in sorted(ranks.items(), key=lambda item: item[1])]
     if ranks[tokens[-1]] != len(tokens) - 1:
         raise ValueError("the ranks must be 0, 1, 2 and so on")
-    others = [c for c in encoded.columns if c != "decoded"]
-    rows = encoded.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"), F.col(f"`{ids_column}`").alias("ids"))
-    found = rows.mapInArrow(_decode(tokens), rows.select("row").schema.add("decoded", "binary"))
-    return found.select(*(F.col(f"row.`{c}`") for c in others), "decoded")
+    rows = encoded.select(F.struct(*(F.col(f"`{c}`") for c in encoded.columns)).alias("row"))
+    found = rows.mapInArrow(_decode(tokens, encoded.columns.index(ids_column)), rows.select("row").schema.add("decoded", "binary"))
+    return found.select(*(F.col(f"row.`{c}`") for c in encoded.columns if c != "decoded"), "decoded")

@@ -125,6 +125,13 @@ def test_tokens_round_trip_as_by_a_second_library(spark):
         assert not row["ids"] or row["ends"][-1] == len(text)
 
 
+def test_decoding_sends_each_id_to_python_once(spark):
+    path, _ = second_library()
+    rows = spark.createDataFrame([(1, [72, 105])], "doc_id long, ids array<int>")
+    plan = byte_bpe.decode_ids(rows, path)._jdf.queryExecution().analyzed().toString()
+    assert re.search(r"MapInArrow \w+\(row#\w+\)", plan), plan
+
+
 def test_fingerprints_tell_edited_texts_from_others(spark):
     texts = [t for t in made_up_texts(5) if t and len(t) > 400 and " " in t]  # one letter alone gives no place to cut
     pairs = [(t, t[: len(t) * 3 // 4] + " new end", other) for t, other in zip(texts, reversed(texts)) if t != other]
