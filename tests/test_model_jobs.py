@@ -3,7 +3,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerlift.operators import models as M
+from offerlift.operators.features import customer_snapshot
 from offerlift.plans import effect_jobs, model_jobs, panel_jobs
+from offerlift.plans.context import Campaign
 
 
 def test_every_customer_is_scored_with_every_offer(spark, small_dir):
@@ -76,6 +78,17 @@ def test_customers_are_scored_once_for_all_jobs(spark, small_dir):
     assert scores.count() > 0
 
 
+def test_spend_without_an_offer_is_predicted_once_for_all_types(spark, small_dir):
+    c = Campaign.of(spark, small_dir)
+    scores = M.uplift_scores(customer_snapshot(c.features, c.waves), c.offers, c.uplift_models)
+    assert all("base-spend" in file for file in scores.inputFiles())
+
+
+def test_rows_keep_their_place_in_the_trees(spark):
+    rows = spark.range(200).select((F.col("id") % 20).alias("x"), (F.col("id") % 20 * 2.0).alias("y"))
+    assert M.fit_forest(rows, ["x"], "y").getCacheNodeIds()
+
+
 def test_qini_orders_read_stored_scores(spark, small_dir, monkeypatch):
     plans, points = [], M.qini_points
 
