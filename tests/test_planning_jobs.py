@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from offerlift.operators import features as X
 from offerlift.operators import models as M
 from offerlift.operators import monitoring as Mon
 from offerlift.operators import policy as Pol
@@ -112,6 +113,13 @@ def test_backtest_uses_nothing_from_the_wave_on(spark):
     assert sorted((r.W, r.view_before_comp or 0, r.reward_paid, r.y_net_h7) for r in known) == [(0, 0, 0.0, 8.0), (1, 0, 0.0, 20.0), (1, 1, 5.0, 15.0)]
 
 
+def test_sends_and_controls_come_out_of_one_pass(spark, small_dir):
+    c = Campaign.of(spark, small_dir)
+    trials = X.trial_rows(J._described(c, c.waves), c.offers)
+    assert "Union" not in trials._jdf.queryExecution().executedPlan().toString()
+    assert {r["W"] for r in trials.select("W").distinct().collect()} == {0, 1}
+
+
 def test_backtest_has_a_row_for_every_wave_with_a_past(spark, small_dir):
     found = {r.wave: r for r in J.walk_forward_backtest(spark, small_dir, trees=5).collect()}
     waves = Campaign.of(spark, small_dir).waves
