@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerlift.operators import policy as Pol
-from offerlift.plans import oracles
+from offerlift.plans import context, oracles
 from offerlift.plans import policy_jobs as J
 from offerlift.plans.context import Campaign
 from tests.helpers import assert_same, duck_frame
@@ -81,3 +81,14 @@ def test_cap_sensitivity_laws(spark, data_dir):
     assert rows[1.0].n_sends == policy.filter("send").count()
     for r in rows.values():
         assert r.value_kept <= 1.0 + 1e-12 and r.n_sends <= rows[1.0].n_sends
+
+
+def test_jobs_share_one_policy(spark, small_dir, monkeypatch):
+    made = []
+    best = Pol.best_offer_policy
+    monkeypatch.setattr(Pol, "best_offer_policy", lambda *args: made.append(1) or best(*args))
+    monkeypatch.setattr(context, "_CACHE", {})
+    assert J.policy_summary(spark, small_dir).count() > 0
+    assert J.policy_value(spark, small_dir).count() == 1
+    assert J.top_offers(spark, small_dir).count() > 0
+    assert len(made) == 1
